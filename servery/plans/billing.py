@@ -122,6 +122,12 @@ def monthly_recurring_revenue(ledger: DataFrame) -> DataFrame:
 # Jobs over a folder of input tables
 
 
+def run_payment_schedule(spark: SparkSession, tables_dir: str, year: int = 2020) -> DataFrame:
+    """The ledger of `year` computed from the given tables, without storing it."""
+    t = Tables(spark, tables_dir)
+    return payment_schedule(t.subscriptions, t.plans, year)
+
+
 def run_build_payment_ledger(spark: SparkSession, tables_dir: str, year: int = 2020,
                              out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)

@@ -7,7 +7,7 @@
 
 Lines are collapsed to one row per order (or order and day) before they
 meet the deliveries, so every join here is one row per order on each side.
-The approximate measures use Spark's mergeable sketches (HyperLogLog++ and
+The approximate measures use Spark's mergeable sketches (HyperLogLog and
 the quantile summary of percentile_approx), which aggregate partially on
 each task and never bring a group's values together.
 """
@@ -26,9 +26,10 @@ from servery.plans.sqltext import half_up_ratio
 from servery.sources.sinks import output_root, read_stored, write_table
 from servery.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketch. The monthly
-# counts must stay within 2% of exact; 0.5% leaves four standard deviations.
-DISTINCT_RSD = 0.005
+# Log2 of the number of buckets of the distinct-count sketch. 2^16 buckets
+# give a relative standard error of about 0.4%, five standard errors inside
+# the 2% a monthly count may be off by.
+DISTINCT_LG_K = 16
 # Accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -97,9 +98,14 @@ def delivery_daily_kpis(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_active_customers(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_monthly_active_customers(lines: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Distinct ordering customers per month from mergeable HyperLogLog sketches.
+
+    Each task builds one compact sketch per month and only the sketches are
+    shuffled and merged, however many customers order.
+    """
     return lines.groupBy(month_start(F.col("order_time")).alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("active_customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("active_customers")
     )
 
 

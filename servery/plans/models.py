@@ -20,8 +20,20 @@ from servery.functions.timecalc import minute_boundaries
 from servery.plans.delivery.cleaning import clean_order_lines, typed_deliveries
 from servery.plans.delivery.ratings import current_ratings, loadable_ratings
 from servery.plans.subscriptions import BASIC, CHURN, PRO_ANNUAL, PRO_MONTHLY, TRIAL, history, history_window
+from servery.sources.sinks import checkpoint_root
 from servery.sources.tables import Tables
 
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared checkpoint folder and read it from there.
+
+    Estimators pass over their input several times; without this each pass
+    would recompute the feature joins from the source tables. A reliable
+    checkpoint also survives the loss of the executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 # ---------------------------------------------------------------------------
 # Post-trial churn
 
@@ -58,7 +70,7 @@ def trial_features(subs: DataFrame) -> DataFrame:
 def trial_churn_pipeline() -> Pipeline:
     onehot = OneHotEncoder(inputCols=["start_month", "start_weekday"], outputCols=["month_vec", "weekday_vec"])
     assemble = VectorAssembler(inputCols=[*TRIAL_NUMERIC, "month_vec", "weekday_vec"], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30)
     return Pipeline(stages=[onehot, assemble, model])
 
 
@@ -67,7 +79,7 @@ def trial_churn_model(subs: DataFrame) -> DataFrame:
 
     Fitted on all finished trials (trials followed by another row).
     """
-    feats = trial_features(subs)
+    feats = materialized(trial_features(subs))
     fitted = trial_churn_pipeline().fit(feats.where(F.col("label").isNotNull()))
     current = feats.where(F.col("label").isNull())
     return fitted.transform(current).select(
@@ -114,7 +126,7 @@ def rating_training_rows(lines: DataFrame, deliveries: DataFrame, ratings: DataF
 
 def rating_model(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
     """Predicted rating (1..5) of every picked-up order, beside its actual rating if any."""
-    rows = rating_training_rows(lines, deliveries, ratings)
+    rows = materialized(rating_training_rows(lines, deliveries, ratings))
     fitted = rating_pipeline().fit(rows.where(F.col("label").isNotNull()))
     return fitted.transform(rows).select(
         "order_id", "runner_id", *RATING_FEATURES,

@@ -218,25 +218,42 @@ def transition_probabilities(subs: DataFrame, plans: DataFrame) -> DataFrame:
 def plan_mix_projection(subs: DataFrame, plans: DataFrame, steps: int = 12, start_plan: int = TRIAL) -> DataFrame:
     """Share of customers on each plan after 1..steps plan changes, starting from `start_plan`.
 
-    A Markov chain over the observed transition probabilities. The chain
-    has one state per plan, so every step is a join of two frames of at
-    most plans x plans rows; the only work that grows with the data is
-    counting the transitions.
+    A Markov chain over the observed transition probabilities. Counting the
+    transitions is the only work that grows with the data; the chain itself
+    has one state per plan, so the transition matrix is folded into a single
+    row (a map of maps) and all steps are computed inside that row with
+    higher-order functions, as one small job.
     """
-    probs = F.broadcast(transition_probabilities(subs, plans))
-    ids = plans.select("plan_id")
-    share = ids.select("plan_id", F.when(F.col("plan_id") == start_plan, 1.0).otherwise(0.0).alias("share"))
-    results = []
-    for step in range(1, steps + 1):
-        moved = share.join(probs, "plan_id").groupBy(F.col("next_plan_id").alias("plan_id")).agg(
-            F.sum(F.col("share") * F.col("p")).alias("share")
-        )
-        share = ids.join(moved, "plan_id", "left").select("plan_id", F.coalesce("share", F.lit(0.0)).alias("share"))
-        results.append(share.select(F.lit(step).alias("step"), "plan_id", "share"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    probs = transition_probabilities(subs, plans)
+    rows = probs.groupBy("plan_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("next_plan_id", "p"))).alias("row")
+    )
+    chain = plans.select("plan_id").join(rows, "plan_id", "left").agg(
+        F.array_sort(F.collect_list("plan_id")).alias("ids"),
+        F.map_from_entries(F.collect_list(F.struct("plan_id", "row"))).alias("m"),
+    )
+    ids, m = F.col("ids"), F.col("m")
+    n = F.size(ids)
+
+    def p(i, j):
+        return F.coalesce(F.try_element_at(F.try_element_at(m, ids[i]), j), F.lit(0.0))
+
+    def step(v):
+        return F.transform(ids, lambda j: F.aggregate(
+            F.sequence(F.lit(0), n - 1), F.lit(0.0), lambda acc, i: acc + v[i] * p(i, j)
+        ))
+
+    start = F.transform(ids, lambda i: F.when(i == start_plan, 1.0).otherwise(0.0))
+    path = F.aggregate(
+        F.sequence(F.lit(1), F.lit(steps)), F.array(start),
+        lambda acc, _k: F.concat(acc, F.array(step(F.element_at(acc, -1)))),
+    )
+    per_step = chain.select(ids, F.posexplode(F.slice(path, 2, steps)).alias("k", "v"))
+    return per_step.select(
+        (F.col("k") + 1).cast("int").alias("step"),
+        F.posexplode("v").alias("i", "share"),
+        "ids",
+    ).select("step", F.col("ids")[F.col("i")].alias("plan_id"), "share")
 
 
 # ---------------------------------------------------------------------------
