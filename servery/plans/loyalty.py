@@ -6,10 +6,12 @@ a customer may have enrolled more than once, and their join date is the
 earliest one).
 
 Scale notes. One house card holds about 5% of all sales, so nothing here
-sorts a customer's sales in one task: "best rows per customer" is a grouped
-min/max joined back (partially aggregated before the shuffle), and the
-member-purchase ranking ranks distinct (customer, day) pairs, which are few
-per customer, then joins the rank back. The menu is a fixed table of a few
+sorts a customer's sales in one task. Jobs that pick days per customer first
+count sales per (customer, day, product), which map-side aggregation does
+before the shuffle, pick the days with a grouped min/max joined back, and
+only then expand the counts into individual sales. The member-purchase
+ranking ranks distinct (customer, day) pairs, which are few per customer,
+then joins the rank back. The menu is a fixed table of a few
 dozen rows, so the sales-to-menu join is a broadcast hash join.
 """
 
@@ -35,6 +37,23 @@ def menu_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
+def menu_sale_counts(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Menu sales counted per (customer, day, product), with name and price, as `n`.
+
+    Map-side partial aggregation shrinks even the busiest card to at most
+    one row per product and day before anything is shuffled.
+    """
+    counts = sales.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(menu, "product_id")
+
+
+def expand_counts(df: DataFrame, count_col: str = "n") -> DataFrame:
+    """One row per unit of `count_col`: turns counted sales back into individual sales."""
+    return df.withColumn("_unit", F.explode(F.array_repeat(F.lit(0), F.col(count_col).cast("int")))).drop(
+        "_unit", count_col
+    )
+
+
 def member_join_dates(members: DataFrame) -> DataFrame:
     """One row per member: the earliest of their enrolment dates."""
     return members.groupBy("customer_id").agg(F.min("join_date").alias("join_date"))
@@ -61,7 +80,7 @@ def visit_days(sales: DataFrame) -> DataFrame:
 
 
 def first_purchase(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    first_day = top_by_group_extreme(menu_sales(sales, menu), ["customer_id"], "order_date", largest=False)
+    first_day = top_by_group_extreme(menu_sale_counts(sales, menu), ["customer_id"], "order_date", largest=False)
     return first_day.select(
         "customer_id", F.col("product_name").alias("first_item_purchased"), "order_date"
     ).distinct()
@@ -94,32 +113,32 @@ def favourite_products(sales: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def first_member_purchase(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    rows = nearest_events(
-        menu_sales(sales, menu), member_join_dates(members), "customer_id",
+    rows = expand_counts(nearest_events(
+        menu_sale_counts(sales, menu), member_join_dates(members), "customer_id",
         "order_date", "join_date", direction="forward", inclusive=True,
-    )
+    ))
     return rows.select(
         "customer_id", F.col("product_name").alias("first_item_purchased"), "join_date", "order_date"
     )
 
 
 def last_premember_purchase(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    rows = nearest_events(
-        menu_sales(sales, menu), member_join_dates(members), "customer_id",
+    rows = expand_counts(nearest_events(
+        menu_sale_counts(sales, menu), member_join_dates(members), "customer_id",
         "order_date", "join_date", direction="backward", inclusive=False,
-    )
+    ))
     return rows.select(
         "customer_id", F.col("product_name").alias("last_item_purchased"), "order_date", "join_date"
     )
 
 
 def premember_spend(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    before = menu_sales(sales, menu).join(member_join_dates(members), "customer_id").where(
+    before = menu_sale_counts(sales, menu).join(member_join_dates(members), "customer_id").where(
         F.col("order_date") < F.col("join_date")
     )
     return before.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_items"),
-        F.sum("price").cast("bigint").alias("total_amount_spent"),
+        F.sum("n").cast("bigint").alias("total_items"),
+        F.sum(F.col("price") * F.col("n")).cast("bigint").alias("total_amount_spent"),
     )
 
 
@@ -137,13 +156,14 @@ def promo_points(sales: DataFrame, menu: DataFrame, members: DataFrame, promo_da
     """Window sales (join date to join date + `promo_days`, inclusive) earn
     `promo_rate` per unit; January sales outside that window earn the normal
     rates. Only members with both kinds of sale are returned."""
-    s = menu_sales(sales, menu).join(member_join_dates(members), "customer_id")
+    s = menu_sale_counts(sales, menu).join(member_join_dates(members), "customer_id")
     in_window = F.col("order_date").between(F.col("join_date"), F.date_add("join_date", promo_days))
     in_january = (F.month("order_date") == 1) & ~in_window
+    amount = F.col("price") * F.col("n")
     per = s.groupBy("customer_id").agg(
-        F.sum(F.when(in_window, F.col("price") * promo_rate)).alias("_window_pts"),
-        F.sum(F.when(in_january, F.col("price") * points_rate(bonus=bonus, base=base,
-                                                              bonus_rate=bonus_rate))).alias("_jan_pts"),
+        F.sum(F.when(in_window, amount * promo_rate)).alias("_window_pts"),
+        F.sum(F.when(in_january, amount * points_rate(bonus=bonus, base=base,
+                                                      bonus_rate=bonus_rate))).alias("_jan_pts"),
     )
     return per.where(F.col("_window_pts").isNotNull() & F.col("_jan_pts").isNotNull()).select(
         "customer_id", (F.col("_window_pts") + F.col("_jan_pts")).cast("bigint").alias("total_points_january")
