@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,9 +27,12 @@ def split_tokens(c: Column, sep: str = ",") -> Column:
     """Array of the separated tokens of `c`, each trimmed of spaces.
 
     An empty text gives one empty token, and repeated tokens are kept, so the
-    array has exactly one element per separated piece of the text.
+    array has exactly one element per separated piece of the text. Spaces
+    are removed around separators with a regular expression rather than a
+    per-element function, so the expression stays in generated code.
     """
-    return F.transform(F.split(c, sep, -1), lambda t: F.trim(t))
+    sep_re = re.escape(sep)
+    return F.split(F.regexp_replace(F.trim(c), f" *{sep_re} *", sep), sep_re, -1)
 
 
 def nonblank_tokens(c: Column, sep: str = ",") -> Column:

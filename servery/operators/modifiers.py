@@ -17,7 +17,7 @@ from servery.functions.text import split_tokens
 
 def recipe_ingredients(recipes: DataFrame, toppings: DataFrame, distinct: bool = True) -> DataFrame:
     """Per pizza_id, the array of its recipe ingredients as structs
-    (topping_name, topping_id as text), sorted by name.
+    (topping_name, topping_id as text), sorted by name, and `ingredient_ids`.
 
     Recipe tokens match a topping when they equal its id written in decimal;
     unmatched tokens are dropped. With `distinct`, an id listed twice counts
@@ -29,9 +29,12 @@ def recipe_ingredients(recipes: DataFrame, toppings: DataFrame, distinct: bool =
         "token",
     )
     collect = F.collect_set if distinct else F.collect_list
-    return named.groupBy("pizza_id").agg(
+    per_pizza = named.groupBy("pizza_id").agg(
         F.array_sort(collect(F.struct("topping_name", F.col("token").alias("topping_id")))).alias("ingredients")
     )
+    # The ids alone, so per-line tests can use array set functions, which run
+    # in generated code, instead of a function applied per element.
+    return per_pizza.withColumn("ingredient_ids", F.transform("ingredients", lambda i: i["topping_id"]))
 
 
 def ingredient_quantities(ingredients: Column, exclusions: Column, extras: Column) -> Column:

@@ -76,10 +76,12 @@ def top_exclusion(lines: DataFrame, toppings: DataFrame) -> DataFrame:
 
 def order_item_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """`Name`, `Name - Exclude a, b`, `Name - Extra c` or both parts, for every line."""
-    with_maps = lines.join(names, "pizza_id", "left").crossJoin(F.broadcast(topping_name_map(toppings)))
+    with_maps = lines.join(names, "pizza_id", "left").crossJoin(F.broadcast(topping_name_map(toppings))).withColumns({
+        "_excl": split_tokens(F.col("exclusions")), "_extra": split_tokens(F.col("extras")),
+    })
     nm = F.col("topping_names")
-    excluded = F.array_join(_names_of(split_tokens(F.col("exclusions")), nm), ", ")
-    added = F.array_join(_names_of(split_tokens(F.col("extras")), nm), ", ")
+    excluded = F.array_join(_names_of(F.col("_excl"), nm), ", ")
+    added = F.array_join(_names_of(F.col("_extra"), nm), ", ")
     has_excl = F.trim(F.col("exclusions")) != ""
     has_extra = F.trim(F.col("extras")) != ""
     label = (
@@ -94,34 +96,40 @@ def order_item_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -
 def ingredient_lists(lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """`Name: a, 2xb, c`: recipe ingredients left after exclusions, extras doubled."""
     recipe = recipe_ingredients(recipes, toppings)
-    joined = lines.join(recipe, "pizza_id").join(names, "pizza_id")
-    entries = remaining_ingredients(
-        F.col("ingredients"), split_tokens(F.col("exclusions")), split_tokens(F.col("extras"))
+    joined = lines.join(recipe, "pizza_id").join(names, "pizza_id").withColumns({
+        "_excl": split_tokens(F.col("exclusions")), "_extra": split_tokens(F.col("extras")),
+    })
+    entries = remaining_ingredients(F.col("ingredients"), F.col("_excl"), F.col("_extra"))
+    anything_left = F.size(F.array_except("ingredient_ids", "_excl")) > 0
+    return joined.where(anything_left).select(
+        *LINE_COLUMNS, F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(entries, ", ")).alias("ingredient_list")
     )
-    return (
-        joined.withColumn("_entries", entries)
-        .where(F.size("_entries") > 0)
-        .select(*LINE_COLUMNS,
-                F.concat(F.col("pizza_name"), F.lit(": "), F.array_join("_entries", ", ")).alias("ingredient_list"))
+
+
+def _usage(lines: DataFrame, recipes: DataFrame, toppings: DataFrame, keys=()) -> DataFrame:
+    """Ingredient quantities summed per `keys` and topping name.
+
+    Lines are first counted per distinct (keys, pizza, exclusions, extras);
+    map-side aggregation collapses them to the few modifier combinations
+    that occur, so the recipe logic runs once per combination, not per pizza.
+    """
+    combos = lines.groupBy(*keys, "pizza_id", "exclusions", "extras").agg(F.count(F.lit(1)).alias("_n"))
+    used = apply_modifiers(combos, recipes, toppings).select(*keys, "_n", F.explode("ingredients").alias("i"))
+    return used.groupBy(*keys, F.col("i.topping_name").alias("topping_name")).agg(
+        F.sum(F.col("i.quantity") * F.col("_n")).cast("bigint").alias("times_used")
     )
 
 
 def ingredient_usage(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    used = apply_modifiers(lines, recipes, toppings).select(F.explode("ingredients").alias("i"))
-    return used.groupBy(F.col("i.topping_name").alias("topping_name")).agg(
-        F.sum("i.quantity").cast("bigint").alias("times_used")
-    )
+    return _usage(lines, recipes, toppings)
 
 
 def topping_demand_by_month(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame,
                             toppings: DataFrame) -> DataFrame:
-    delivered = delivered_lines(lines, deliveries, columns=())
-    used = apply_modifiers(delivered, recipes, toppings).select(
-        month_start(F.col("order_time")).alias("month"), F.explode("ingredients").alias("i")
-    )
-    return used.groupBy("month", F.col("i.topping_name").alias("topping_name")).agg(
-        F.sum("i.quantity").cast("bigint").alias("times_used")
+    delivered = delivered_lines(lines, deliveries, columns=()).withColumn(
+        "month", month_start(F.col("order_time"))
     )
+    return _usage(delivered, recipes, toppings, keys=("month",))
 
 
 # ---------------------------------------------------------------------------
