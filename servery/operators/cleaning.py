@@ -50,11 +50,15 @@ def with_row_id(
     on the order, sorted within each partition, and each row's position in
     its partition is added to the number of rows in earlier partitions. Only
     the per-partition counts (one row per partition) are brought together and
-    broadcast back.
+    broadcast back; that table has one row per range, a size fixed by the
+    partition count rather than by the data.
     """
     spark = df.sparkSession
     if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # At least as many ranges as the input has splits, so each range is
+        # about one input split in size whatever the data volume. Asking an
+        # RDD for its partition count plans the scan but runs no job.
+        num_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     keys = [F.col(c).asc_nulls_first() for c in order_by]
     placed = (
         df.repartitionByRange(num_partitions, *keys)
