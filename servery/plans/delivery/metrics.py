@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servery.functions.numeric import ratio_half_up
 from servery.functions.timecalc import full_day_name
 from servery.operators.ranking import single_best
 from servery.plans.delivery.cleaning import CLEAN_LINES_CTE, DELIVERIES_CTE, clean_order_lines, typed_deliveries
 from servery.plans.delivery.common import delivered_lines, lines_with_delivery
+from servery.plans.sqltext import half_up_ratio
 from servery.sources.tables import Tables
 
 
@@ -79,6 +81,27 @@ def doubly_changed_items(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def customer_reorder_gap(lines: DataFrame) -> DataFrame:
+    """Per customer: orders, first and last order day, and mean days between consecutive orders.
+
+    The gaps between a customer's consecutive orders add up to the days
+    from the first to the last order, so their mean needs no per-customer
+    ordering: (last - first) / (orders - 1), exact and rounded half up to
+    2 places, NULL for a single order. A customer holding a large share of
+    orders is therefore aggregated in parts like any other.
+    """
+    orders = lines.groupBy("customer_id", "order_id").agg(F.min(F.to_date("order_time")).alias("day"))
+    per = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min("day").alias("first_order_date"),
+        F.max("day").alias("last_order_date"),
+    )
+    return per.withColumn(
+        "average_gap_days",
+        ratio_half_up(F.datediff("last_order_date", "first_order_date"), F.col("orders") - 1, 2),
+    )
+
+
 def volume_by_hour(lines: DataFrame) -> DataFrame:
     return lines.groupBy(F.hour("order_time").alias("hour")).agg(F.count(F.lit(1)).alias("pizzas_ordered"))
 
@@ -143,6 +166,10 @@ def run_doubly_changed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return doubly_changed_items(_lines(t), _deliveries(t))
 
 
+def run_customer_reorder_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_reorder_gap(Tables(spark, tables_dir).customer_orders)
+
+
 def run_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volume_by_hour(Tables(spark, tables_dir).customer_orders)
 
@@ -206,6 +233,13 @@ FROM {CLEAN_LINES_CTE} c JOIN {DELIVERIES_CTE} r ON c.order_id = r.order_id
 WHERE r.pickup_time IS NOT NULL
 """
 
+CUSTOMER_REORDER_GAP_SQL = f"""
+WITH o AS (SELECT customer_id, order_id, min(CAST(order_time AS DATE)) AS day FROM customer_orders GROUP BY 1, 2),
+p AS (SELECT customer_id, count(*) AS orders, min(day) AS first_order_date, max(day) AS last_order_date
+      FROM o GROUP BY customer_id)
+SELECT *, {half_up_ratio("(last_order_date - first_order_date)", "(orders - 1)", 2)} AS average_gap_days FROM p
+"""
+
 VOLUME_BY_HOUR_SQL = """
 SELECT CAST(hour(order_time) AS INTEGER) AS hour, count(*) AS pizzas_ordered
 FROM customer_orders GROUP BY 1

@@ -2,6 +2,7 @@
 
 * delivery report: one stored row per rated order with timing, speed and size;
 * courier scorecard: orders, deliveries, success rate, speed and rating;
+* weekly courier throughput: deliveries, speed and rating per courier and week;
 * daily KPIs: orders, pizzas, delivered, cancelled and unassigned per day;
 * approximate distinct customers per month and duration and wait quantiles.
 
@@ -80,6 +81,26 @@ def runner_scorecard(runners: DataFrame, deliveries: DataFrame, ratings: DataFra
     )
 
 
+def courier_weekly_throughput(deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per courier and Monday-starting week of pickup: deliveries, mean trip speed, mean rating.
+
+    Speeds are exact means of the unrounded trip speeds (NULL speeds
+    ignored); ratings are the current 1-5 ratings of the week's deliveries.
+    Both are rounded half up to 2 places.
+    """
+    picked = deliveries.where(F.col("pickup_time").isNotNull()).withColumn(
+        "week_start", F.date_sub(F.to_date("pickup_time"), F.weekday("pickup_time"))
+    )
+    rated = picked.join(ratings.where(F.col("rating").between(1, 5)).select("order_id", "rating"),
+                        "order_id", "left")
+    speed = trip_speed(scale=None)
+    return rated.groupBy("runner_id", "week_start").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        ratio_half_up(F.sum(speed), F.count(speed), 2).alias("average_speed_km_h"),
+        ratio_half_up(F.sum("rating"), F.count("rating"), 2).alias("average_rating"),
+    )
+
+
 def delivery_daily_kpis(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     per_order_day = lines.groupBy("order_id", F.to_date("order_time").alias("order_date")).agg(
         F.count(F.lit(1)).alias("_lines")
@@ -148,6 +169,12 @@ def run_runner_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
                             current_ratings(loadable_ratings(t.runner_ratings)))
 
 
+def run_courier_weekly_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return courier_weekly_throughput(typed_deliveries(t.runner_orders),
+                                     current_ratings(loadable_ratings(t.runner_ratings)))
+
+
 def run_delivery_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return delivery_daily_kpis(t.customer_orders, typed_deliveries(t.runner_orders))
@@ -200,6 +227,20 @@ FROM runners x LEFT JOIN s ON x.runner_id = s.runner_id LEFT JOIN v ON x.runner_
 LEFT JOIN r ON x.runner_id = r.runner_id
 """
 
+COURIER_WEEKLY_THROUGHPUT_SQL = f"""
+WITH d AS (SELECT *, CAST(date_trunc('week', pickup_time) AS DATE) AS week_start
+           FROM {DELIVERIES_CTE} WHERE pickup_time IS NOT NULL),
+r AS (SELECT order_id, rating FROM {CURRENT_RATINGS_CTE} WHERE rating BETWEEN 1 AND 5)
+SELECT d.runner_id, d.week_start, count(*) AS deliveries,
+       CAST(round(sum(CASE WHEN d.duration_minutes <> 0
+                           THEN CAST(d.distance_km * 60 AS DECIMAL(38,10)) / d.duration_minutes END)
+                  / nullif(count(CASE WHEN d.duration_minutes <> 0 THEN d.distance_km END), 0), 2)
+            AS DECIMAL(18,2)) AS average_speed_km_h,
+       {half_up_ratio("sum(r.rating)", "count(r.rating)", 2)} AS average_rating
+FROM d LEFT JOIN r ON d.order_id = r.order_id
+GROUP BY d.runner_id, d.week_start
+"""
+
 DELIVERY_DAILY_KPIS_SQL = f"""
 WITH o AS (SELECT order_id, CAST(order_time AS DATE) AS order_date, count(*) AS n
            FROM customer_orders GROUP BY 1, 2),

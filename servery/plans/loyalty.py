@@ -170,6 +170,33 @@ def promo_points(sales: DataFrame, menu: DataFrame, members: DataFrame, promo_da
     )
 
 
+def loyalty_monthly_members(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Per month: new members, and menu sales and spend split by member status at the sale.
+
+    A member is new in the month of their earliest enrolment; a sale is a
+    member sale when the customer's earliest enrolment is on or before it.
+    Months with sales or new members appear; missing measures are 0.
+    """
+    joins = member_join_dates(members)
+    counted = menu_sale_counts(sales, menu).join(joins, "customer_id", "left")
+    is_member = F.col("join_date") <= F.col("order_date")
+    amount = F.col("price") * F.col("n")
+    spend = counted.groupBy(F.trunc("order_date", "month").alias("month")).agg(
+        F.sum(F.when(is_member, F.col("n")).otherwise(0)).cast("bigint").alias("member_sales"),
+        F.sum(F.when(is_member, amount).otherwise(0)).cast("bigint").alias("member_spend"),
+        F.sum(F.when(is_member, 0).otherwise(amount)).cast("bigint").alias("non_member_spend"),
+    )
+    new = joins.groupBy(F.trunc("join_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("new_members")
+    )
+    return new.join(spend, "month", "full").select(
+        "month",
+        F.coalesce("new_members", F.lit(0)).alias("new_members"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("member_sales", "member_spend",
+                                                                     "non_member_spend")],
+    )
+
+
 def member_flag_joined(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every sale against every enrolment row of its customer (left join)."""
     joined = menu_sales(sales, menu).join(members, "customer_id", "left")
@@ -273,6 +300,11 @@ def run_promo_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return promo_points(t.diner_sales, t.menu, t.members)
 
 
+def run_loyalty_monthly_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return loyalty_monthly_members(t.diner_sales, t.menu, t.members)
+
+
 def run_member_flag_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return member_flag_joined(t.diner_sales, t.menu, t.members)
@@ -376,6 +408,22 @@ SELECT customer_id, CAST(w + j AS BIGINT) AS total_points_january FROM p
 WHERE w IS NOT NULL AND j IS NOT NULL
 """
 
+LOYALTY_MONTHLY_MEMBERS_SQL = f"""
+WITH j AS {_JOIN_DATES},
+s AS (SELECT CAST(date_trunc('month', ms.order_date) AS DATE) AS month,
+             count(*) FILTER (WHERE j.join_date <= ms.order_date) AS member_sales,
+             coalesce(sum(ms.price) FILTER (WHERE j.join_date <= ms.order_date), 0) AS member_spend,
+             coalesce(sum(ms.price) FILTER (WHERE NOT coalesce(j.join_date <= ms.order_date, false)), 0)
+               AS non_member_spend
+      FROM {_MENU_SALES} ms LEFT JOIN j USING (customer_id) GROUP BY 1),
+n AS (SELECT CAST(date_trunc('month', join_date) AS DATE) AS month, count(*) AS new_members FROM j GROUP BY 1)
+SELECT coalesce(n.month, s.month) AS month, coalesce(n.new_members, 0) AS new_members,
+       CAST(coalesce(s.member_sales, 0) AS BIGINT) AS member_sales,
+       CAST(coalesce(s.member_spend, 0) AS BIGINT) AS member_spend,
+       CAST(coalesce(s.non_member_spend, 0) AS BIGINT) AS non_member_spend
+FROM n FULL JOIN s ON n.month = s.month
+"""
+
 MEMBER_FLAG_JOINED_SQL = f"""
 SELECT ms.customer_id, ms.order_date, ms.product_name, ms.price,
        CASE WHEN m.join_date <= ms.order_date THEN 'Y' ELSE 'N' END AS member

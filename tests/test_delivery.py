@@ -25,6 +25,7 @@ CASES = [
     ("doubly_changed_items", A.run_doubly_changed_items, A.DOUBLY_CHANGED_ITEMS_SQL),
     ("volume_by_hour", A.run_volume_by_hour, A.VOLUME_BY_HOUR_SQL),
     ("volume_by_weekday", A.run_volume_by_weekday, A.VOLUME_BY_WEEKDAY_SQL),
+    ("customer_reorder_gap", A.run_customer_reorder_gap, A.CUSTOMER_REORDER_GAP_SQL),
     ("weekly_signups", B.run_weekly_signups, B.WEEKLY_SIGNUPS_SQL),
     ("pickup_wait", B.run_pickup_wait, B.PICKUP_WAIT_SQL),
     ("prep_time_by_size", B.run_prep_time_by_size, B.PREP_TIME_BY_SIZE_SQL),

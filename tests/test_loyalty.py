@@ -21,6 +21,7 @@ CASES = [
     ("member_flag_joined", L.run_member_flag_joined, L.MEMBER_FLAG_JOINED_SQL),
     ("member_purchase_report", L.run_member_purchase_report, L.MEMBER_PURCHASE_REPORT_SQL),
     ("customer_loyalty_summary", L.run_customer_loyalty_summary, L.CUSTOMER_LOYALTY_SUMMARY_SQL),
+    ("loyalty_monthly_members", L.run_loyalty_monthly_members, L.LOYALTY_MONTHLY_MEMBERS_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ CASES = [
     ("build_delivery_report", X.run_build_delivery_report, X.BUILD_DELIVERY_REPORT_SQL),
     ("runner_scorecard", X.run_runner_scorecard, X.RUNNER_SCORECARD_SQL),
     ("delivery_daily_kpis", X.run_delivery_daily_kpis, X.DELIVERY_DAILY_KPIS_SQL),
+    ("courier_weekly_throughput", X.run_courier_weekly_throughput, X.COURIER_WEEKLY_THROUGHPUT_SQL),
 ]
 
 
