@@ -1,12 +1,18 @@
 """Courier ratings: a typed ratings table with one current rating per order.
 
-Ratings arrive in batches, repeat, and are revised later. Each load appends
-its typed rows to a rating log (one partition per batch, so reloading a
-batch replaces it) and rebuilds the ratings table from the log: per order,
-the row with the latest rating date wins, ties going to the larger rating
-and then the larger comment, NULL lowest. The winner is a grouped maximum
-over (rating_date, rating, comment), which does not depend on arrival
-order, so loading batches in any order, or again, gives the same table.
+Ratings arrive in batches, repeat, and are revised later. Per order, the row
+with the latest rating date wins, ties going to the larger rating and then
+the larger comment, NULL lowest. The winner is a grouped maximum over
+(rating_date, rating, comment), which does not depend on arrival order, so
+loading batches in any order, or again, gives the same table.
+
+Each load keeps its typed rows in a rating log (one partition per batch, so
+reloading a batch replaces it) and merges them into the ratings table. The
+table is partitioned by order-id range; a load rewrites only the ranges its
+rows fall in, merging the rows already there with the new ones. Ratings are
+mostly for recent orders, so a load touches few ranges however large the
+table has grown. The log keeps the full history, so the table can always be
+rebuilt from it (`rebuild_ratings_table`).
 """
 
 from __future__ import annotations
@@ -15,12 +21,16 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from servery.sources.sinks import output_root, read_stored, write_table
+from servery.sources.sinks import checkpoint_root, output_root, read_or_empty, read_stored, write_table
 from servery.sources.tables import SCHEMAS, Tables
 
 RATING_COLUMNS = ["order_id", "rating", "comment", "rating_date"]
 MAX_COMMENT_CHARS = 160
+# Orders per partition of the ratings table.
+ORDER_RANGE_WIDTH = 1_000_000
+RANGED_SCHEMA = T.StructType([*SCHEMAS["runner_ratings"].fields, T.StructField("order_range", T.LongType())])
 
 
 def typed_rating_rows(raw: DataFrame) -> DataFrame:
@@ -52,22 +62,49 @@ def loadable_ratings(raw: DataFrame) -> DataFrame:
     return typed_rating_rows(raw).where(F.col("quarantine_reason").isNull()).select(*RATING_COLUMNS)
 
 
-def load_runner_ratings(raw: DataFrame, table_dir: str, batch_id: str) -> DataFrame:
+def _with_range(df: DataFrame, range_width: int) -> DataFrame:
+    return df.withColumn("order_range", F.floor(F.col("order_id") / range_width).cast("bigint"))
+
+
+def load_runner_ratings(raw: DataFrame, table_dir: str, batch_id: str,
+                        range_width: int = ORDER_RANGE_WIDTH) -> DataFrame:
     """Load one batch of ratings into the ratings table under `table_dir` and read it back.
 
     Writes `rating_log/batch=<id>` and `rating_quarantine/batch=<id>`
-    (replacing an earlier load of the same batch), then rebuilds
-    `runner_ratings` from the whole log.
+    (replacing an earlier load of the same batch), then merges the batch into
+    the order-id ranges of `runner_ratings` it touches.
     """
     spark = raw.sparkSession
     rows = typed_rating_rows(raw).withColumn("batch", F.lit(batch_id))
+    log_path = f"{table_dir}/rating_log"
     write_table(rows.where(F.col("quarantine_reason").isNull()).select(*RATING_COLUMNS, "batch"),
-                f"{table_dir}/rating_log", partition_by=["batch"])
+                log_path, partition_by=["batch"])
     write_table(rows.where(F.col("quarantine_reason").isNotNull()),
                 f"{table_dir}/rating_quarantine", partition_by=["batch"])
-    log = read_stored(spark, f"{table_dir}/rating_log")
-    write_table(current_ratings(log.select(*RATING_COLUMNS)), f"{table_dir}/runner_ratings")
-    return read_stored(spark, f"{table_dir}/runner_ratings").select(*RATING_COLUMNS)
+    # The batch as stored in the log, so the merge reads it back instead of
+    # recomputing it from the input.
+    new = _with_range(read_stored(spark, log_path).where(F.col("batch") == batch_id).select(*RATING_COLUMNS),
+                      range_width)
+    table = f"{table_dir}/runner_ratings"
+    touched = new.select("order_range").distinct()
+    old = read_or_empty(spark, table, RANGED_SCHEMA).join(touched, "order_range", "left_semi")
+    merged = _with_range(current_ratings(old.select(*RATING_COLUMNS).unionByName(new.select(*RATING_COLUMNS))),
+                         range_width)
+    # The merge reads the partitions it replaces, so it is computed into the
+    # shared checkpoint folder before they are overwritten.
+    checkpoint_root(spark)
+    write_table(merged.checkpoint(eager=True), table, partition_by=["order_range"])
+    return read_stored(spark, table).select(*RATING_COLUMNS)
+
+
+def rebuild_ratings_table(spark: SparkSession, table_dir: str, range_width: int = ORDER_RANGE_WIDTH) -> DataFrame:
+    """Recompute the whole ratings table from the rating log."""
+    log = read_stored(spark, f"{table_dir}/rating_log").select(*RATING_COLUMNS)
+    table = f"{table_dir}/runner_ratings"
+    merged = _with_range(current_ratings(log), range_width)
+    checkpoint_root(spark)
+    write_table(merged.checkpoint(eager=True), table, partition_by=["order_range"])
+    return read_stored(spark, table).select(*RATING_COLUMNS)
 
 
 def source_key(tables_dir: str) -> str:
