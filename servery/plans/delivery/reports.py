@@ -23,7 +23,7 @@ from servery.functions.timecalc import minute_boundaries, month_start
 from servery.plans.delivery.cleaning import DELIVERIES_CTE, typed_deliveries
 from servery.plans.delivery.couriers import delivery_success, runner_speed, trip_speed
 from servery.plans.delivery.ratings import CURRENT_RATINGS_CTE, current_ratings, loadable_ratings
-from servery.plans.sqltext import half_up_ratio
+from servery.plans.sqltext import half_up_ratio, mean_of_ratios_half_up
 from servery.sources.sinks import output_root, read_stored, write_table
 from servery.sources.tables import Tables
 
@@ -211,9 +211,8 @@ RUNNER_SCORECARD_SQL = f"""
 WITH d AS {DELIVERIES_CTE},
 s AS (SELECT runner_id, count(*) AS total_orders, count(pickup_time) AS successful_deliveries
       FROM d GROUP BY runner_id),
-v AS (SELECT runner_id, sum(CASE WHEN duration_minutes <> 0
-                                 THEN CAST(distance_km * 60 AS DECIMAL(38,10)) / duration_minutes END) AS sp,
-             count(CASE WHEN duration_minutes <> 0 THEN 1 END) AS n
+v AS (SELECT runner_id,
+             {mean_of_ratios_half_up("distance_km * 6000", "duration_minutes", 2, num_scale=2)} AS average_speed_km_h
       FROM d WHERE distance_km IS NOT NULL GROUP BY runner_id),
 r AS (SELECT d.runner_id, sum(r.rating) AS rs, count(r.rating) AS rn
       FROM d JOIN {CURRENT_RATINGS_CTE} r ON d.order_id = r.order_id
@@ -221,7 +220,7 @@ r AS (SELECT d.runner_id, sum(r.rating) AS rs, count(r.rating) AS rn
 SELECT x.runner_id, x.registration_date,
        coalesce(s.total_orders, 0) AS total_orders, coalesce(s.successful_deliveries, 0) AS successful_deliveries,
        {half_up_ratio("coalesce(s.successful_deliveries, 0) * 100", "coalesce(s.total_orders, 0)", 2)} AS success_pct,
-       CAST(round(v.sp / nullif(v.n, 0), 2) AS DECIMAL(18,2)) AS average_speed_km_h,
+       v.average_speed_km_h,
        {half_up_ratio("r.rs", "r.rn", 2)} AS average_rating
 FROM runners x LEFT JOIN s ON x.runner_id = s.runner_id LEFT JOIN v ON x.runner_id = v.runner_id
 LEFT JOIN r ON x.runner_id = r.runner_id
@@ -232,10 +231,8 @@ WITH d AS (SELECT *, CAST(date_trunc('week', pickup_time) AS DATE) AS week_start
            FROM {DELIVERIES_CTE} WHERE pickup_time IS NOT NULL),
 r AS (SELECT order_id, rating FROM {CURRENT_RATINGS_CTE} WHERE rating BETWEEN 1 AND 5)
 SELECT d.runner_id, d.week_start, count(*) AS deliveries,
-       CAST(round(sum(CASE WHEN d.duration_minutes <> 0
-                           THEN CAST(d.distance_km * 60 AS DECIMAL(38,10)) / d.duration_minutes END)
-                  / nullif(count(CASE WHEN d.duration_minutes <> 0 THEN d.distance_km END), 0), 2)
-            AS DECIMAL(18,2)) AS average_speed_km_h,
+       {mean_of_ratios_half_up("d.distance_km * 6000", "d.duration_minutes", 2, num_scale=2)}
+         AS average_speed_km_h,
        {half_up_ratio("sum(r.rating)", "count(r.rating)", 2)} AS average_rating
 FROM d LEFT JOIN r ON d.order_id = r.order_id
 GROUP BY d.runner_id, d.week_start
