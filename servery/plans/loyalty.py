@@ -198,9 +198,13 @@ def loyalty_monthly_members(sales: DataFrame, menu: DataFrame, members: DataFram
 
 
 def member_flag_joined(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Every sale against every enrolment row of its customer (left join)."""
-    joined = menu_sales(sales, menu).join(members, "customer_id", "left")
-    return joined.select(
+    """Every sale against every enrolment row of its customer (left join).
+
+    Sales are joined as counts per (customer, day, product) and expanded
+    afterwards, so a card with a large share of sales adds few join rows.
+    """
+    joined = menu_sale_counts(sales, menu).join(members, "customer_id", "left")
+    return expand_counts(joined).select(
         "customer_id", "order_date", "product_name", "price",
         F.when(F.col("join_date") <= F.col("order_date"), "Y").otherwise("N").alias("member"),
     )
@@ -209,15 +213,20 @@ def member_flag_joined(sales: DataFrame, menu: DataFrame, members: DataFrame) ->
 def member_purchase_rows(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every menu sale with a member flag (earliest enrolment on or before the
     sale) and, for member sales, the dense rank of the sale's date among the
-    customer's member-sale dates."""
-    flagged = menu_sales(sales, menu).join(member_join_dates(members), "customer_id", "left").withColumn(
+    customer's member-sale dates.
+
+    The joins run on sales counted per (customer, day, product); the counts
+    are expanded into individual sales at the end.
+    """
+    flagged = menu_sale_counts(sales, menu).join(member_join_dates(members), "customer_id", "left").withColumn(
         "member", F.when(F.col("join_date") <= F.col("order_date"), "Y").otherwise("N")
     )
     member_days = flagged.where(F.col("member") == "Y").select("customer_id", "order_date").distinct()
     ranked_days = member_days.withColumn(
         "ranking", F.dense_rank().over(Window.partitionBy("customer_id").orderBy("order_date")).cast("int")
     )
-    return flagged.join(ranked_days, ["customer_id", "order_date"], "left").select(
+    ranked = flagged.join(ranked_days, ["customer_id", "order_date"], "left")
+    return expand_counts(ranked).select(
         "customer_id", "order_date", "product_name", "price", "member",
         F.when(F.col("member") == "Y", F.col("ranking")).alias("ranking"),
     )
