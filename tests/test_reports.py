@@ -5,7 +5,7 @@ import pytest
 
 from servery.plans.delivery import ratings as R
 from servery.plans.delivery import reports as X
-from servery.sources.tables import SCHEMAS
+from servery.sources.tables import SCHEMAS, Tables
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
 CASES = [
@@ -109,3 +109,36 @@ def test_monthly_active_customers_within_two_percent(spark, folder):
     assert set(got) == set(exact)
     for month, n in exact.items():
         assert abs(got[month] - n) <= 0.02 * n
+
+
+def test_quantiles_on_small_odd_groups(spark):
+    rows = [
+        (1, 1, None, None, None, ""),  # no duration: not counted
+        (2, 1, None, None, 10, ""),
+        (3, 2, None, None, 7, ""),     # a courier with a single trip
+        (4, 3, None, None, 5, ""), (5, 3, None, None, 5, ""), (6, 3, None, None, 5, ""),  # all tied
+        (7, 4, None, None, 1, ""), (8, 4, None, None, 2, ""), (9, 4, None, None, 3, ""),
+        (10, 4, None, None, 4, ""), (11, 4, None, None, 100, ""),
+    ]
+    df = spark.createDataFrame(rows, "order_id long, runner_id long, pickup_time timestamp_ntz, "
+                                     "distance_km decimal(9,2), duration_minutes int, cancellation string")
+    got = {r.runner_id: (r.n, r.p50_mins, r.p90_mins) for r in X.approx_duration_quantiles(df).collect()}
+    assert got == {1: (1, 10, 10), 2: (1, 7, 7), 3: (3, 5, 5), 4: (5, 3, 100)}
+
+
+def test_streamed_quarantine_matches_batch_quarantine(spark, scratch):
+    import os
+    import tempfile
+
+    from servery.plans.delivery.cleaning import quarantined_deliveries
+    from servery.streaming import jobs as J
+    from tests.conftest import rows_of_spark
+
+    run = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    folder = data_dir("odd")
+    paths = J.StreamPaths(os.path.join(run, "out"), os.path.join(run, "ckpt"))
+    J.stream_courier_status(J.table_stream(spark, folder, "runner_orders"), paths)
+    streamed = J.read_quarantine(spark, paths).select("order_id", "quarantine_reason")
+    batch = quarantined_deliveries(Tables(spark, folder).runner_orders).select("order_id", "quarantine_reason")
+    assert sorted(rows_of_spark(streamed)) == sorted(rows_of_spark(batch))
+    assert batch.count() > 0
