@@ -8,7 +8,7 @@ or courier holding a large share of rows costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from servery.functions.numeric import ratio_half_up
@@ -102,6 +102,26 @@ def customer_reorder_gap(lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_reorder_within_days(lines: DataFrame, days: int = 30) -> DataFrame:
+    """Per month of an order: orders, and orders whose customer ordered again within `days` days.
+
+    An order counts as reordered when the customer's next order (by order
+    day) falls at most `days` days later; another order on the same day
+    counts. The next order is found on distinct (customer, day) rows, of
+    which even the busiest customer has at most one per calendar day, so no
+    task holds a large customer's full order history.
+    """
+    orders = lines.groupBy("customer_id", "order_id").agg(F.min(F.to_date("order_time")).alias("day"))
+    per_day = orders.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("customer_id").orderBy("day")
+    with_next = per_day.withColumn("_next", F.lead("day").over(w))
+    next_close = (F.col("_next").isNotNull() & (F.datediff("_next", "day") <= days)).cast("long")
+    return with_next.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.sum("n").cast("bigint").alias("orders"),
+        F.sum(F.col("n") - 1 + next_close).cast("bigint").alias("reordered"),
+    ).withColumn("reorder_pct", ratio_half_up(F.col("reordered") * 100, F.col("orders"), 2))
+
+
 def volume_by_hour(lines: DataFrame) -> DataFrame:
     return lines.groupBy(F.hour("order_time").alias("hour")).agg(F.count(F.lit(1)).alias("pizzas_ordered"))
 
@@ -170,6 +190,10 @@ def run_customer_reorder_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_reorder_gap(Tables(spark, tables_dir).customer_orders)
 
 
+def run_customer_reorder_within_30_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_reorder_within_days(Tables(spark, tables_dir).customer_orders, 30)
+
+
 def run_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volume_by_hour(Tables(spark, tables_dir).customer_orders)
 
@@ -240,6 +264,16 @@ p AS (SELECT customer_id, count(*) AS orders, min(day) AS first_order_date, max(
 SELECT *, {half_up_ratio("(last_order_date - first_order_date)", "(orders - 1)", 2)} AS average_gap_days FROM p
 """
 
+CUSTOMER_REORDER_WITHIN_30_DAYS_SQL = f"""
+WITH o AS (SELECT customer_id, order_id, min(CAST(order_time AS DATE)) AS day FROM customer_orders GROUP BY 1, 2),
+n AS (SELECT *, lead(day) OVER (PARTITION BY customer_id ORDER BY day, order_id) AS next_day FROM o),
+f AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month,
+             CASE WHEN next_day IS NOT NULL AND next_day - day <= 30 THEN 1 ELSE 0 END AS r FROM n)
+SELECT month, count(*) AS orders, CAST(sum(r) AS BIGINT) AS reordered,
+       {half_up_ratio("sum(r) * 100", "count(*)", 2)} AS reorder_pct
+FROM f GROUP BY month
+"""
+
 VOLUME_BY_HOUR_SQL = """
 SELECT CAST(hour(order_time) AS INTEGER) AS hour, count(*) AS pizzas_ordered
 FROM customer_orders GROUP BY 1

@@ -26,6 +26,8 @@ CASES = [
     ("volume_by_hour", A.run_volume_by_hour, A.VOLUME_BY_HOUR_SQL),
     ("volume_by_weekday", A.run_volume_by_weekday, A.VOLUME_BY_WEEKDAY_SQL),
     ("customer_reorder_gap", A.run_customer_reorder_gap, A.CUSTOMER_REORDER_GAP_SQL),
+    ("customer_reorder_within_30_days", A.run_customer_reorder_within_30_days,
+     A.CUSTOMER_REORDER_WITHIN_30_DAYS_SQL),
     ("weekly_signups", B.run_weekly_signups, B.WEEKLY_SIGNUPS_SQL),
     ("pickup_wait", B.run_pickup_wait, B.PICKUP_WAIT_SQL),
     ("prep_time_by_size", B.run_prep_time_by_size, B.PREP_TIME_BY_SIZE_SQL),
@@ -35,6 +37,7 @@ CASES = [
     ("runner_speed", B.run_runner_speed, B.RUNNER_SPEED_SQL),
     ("speed_by_time", B.run_speed_by_time, B.SPEED_BY_TIME_SQL),
     ("delivery_success", B.run_delivery_success, B.DELIVERY_SUCCESS_SQL),
+    ("runner_late_pickups", B.run_runner_late_pickups, B.RUNNER_LATE_PICKUPS_SQL),
 ]
 
 
