@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from servery.functions.numeric import ratio_half_up
-from servery.operators.history import state_as_of, time_to_event
+from servery.operators.history import state_as_of, time_to_event, transitions
 from servery.operators.shares import histogram, share_of_total
 from servery.plans.sqltext import half_up_ratio
 from servery.sources.tables import Tables
@@ -50,12 +50,8 @@ def history(subs: DataFrame) -> DataFrame:
     distinct = marked.where(
         F.col("_pd").isNull() | (F.col("_pd") != F.col("start_date")) | (F.col("_pp") != F.col("plan_id"))
     ).drop("_pd", "_pp")
-    return distinct.withColumns({
-        "prev_plan_id": F.lag("plan_id").over(w),
-        "prev_start_date": F.lag("start_date").over(w),
-        "next_plan_id": F.lead("plan_id").over(w),
-        "next_start_date": F.lead("start_date").over(w),
-    })
+    # Same partitioning and order as the window above, so no second shuffle.
+    return transitions(distinct, "customer_id", "start_date", "plan_id", tie_break=["plan_id"])
 
 
 def distinct_rows(subs: DataFrame) -> DataFrame:
