@@ -29,7 +29,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from servery.operators.recurring import monthly_dates
+from servery.operators.recurring import expand_recurring
 from servery.plans.subscriptions import (
     BASIC,
     CHURN,
@@ -61,9 +61,8 @@ def payment_schedule(subs: DataFrame, plans: DataFrame, year: int = 2020) -> Dat
         .otherwise(year_end)
     )
     payments = (
-        h.withColumn("_end", end)
-        .select("customer_id", "plan_id", "plan_name", "price",
-                F.explode(monthly_dates(F.col("start_date"), F.col("_end"))).alias("payment_date"))
+        expand_recurring(h.withColumn("_end", end), "start_date", "_end", "payment_date")
+        .select("customer_id", "plan_id", "plan_name", "price", "payment_date")
         .where(~F.col("plan_id").isin(TRIAL, CHURN))
     )
     w = Window.partitionBy("customer_id").orderBy("payment_date", "plan_id")
