@@ -68,6 +68,8 @@ def with_row_id(
         # low 33 bits are the row's position within its sorted partition.
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
     )
+    # The counts and the rows each run the range shuffle; both sample the
+    # same input with the same seeds, so they see identical ranges.
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
