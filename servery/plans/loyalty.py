@@ -112,24 +112,34 @@ def favourite_products(sales: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def first_member_purchase(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    rows = expand_counts(nearest_events(
+def first_member_purchase(sales: DataFrame, menu: DataFrame, members: DataFrame,
+                          distinct: bool = False) -> DataFrame:
+    """Sales on each member's first purchase day on or after joining; one row per
+    sale, or per distinct item name with `distinct=True`."""
+    picked = nearest_events(
         menu_sale_counts(sales, menu), member_join_dates(members), "customer_id",
         "order_date", "join_date", direction="forward", inclusive=True,
-    ))
-    return rows.select(
+    )
+    rows = picked if distinct else expand_counts(picked)
+    out = rows.select(
         "customer_id", F.col("product_name").alias("first_item_purchased"), "join_date", "order_date"
     )
+    return out.distinct() if distinct else out
 
 
-def last_premember_purchase(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    rows = expand_counts(nearest_events(
+def last_premember_purchase(sales: DataFrame, menu: DataFrame, members: DataFrame,
+                            distinct: bool = False) -> DataFrame:
+    """Sales on each member's last purchase day before joining; one row per sale,
+    or per distinct item name with `distinct=True`."""
+    picked = nearest_events(
         menu_sale_counts(sales, menu), member_join_dates(members), "customer_id",
         "order_date", "join_date", direction="backward", inclusive=False,
-    ))
-    return rows.select(
+    )
+    rows = picked if distinct else expand_counts(picked)
+    out = rows.select(
         "customer_id", F.col("product_name").alias("last_item_purchased"), "order_date", "join_date"
     )
+    return out.distinct() if distinct else out
 
 
 def premember_spend(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:

@@ -83,9 +83,14 @@ def total_customers(subs: DataFrame) -> DataFrame:
     return customer_count(subs, "total_customers")
 
 
-def trials_by_month(subs: DataFrame) -> DataFrame:
+def trials_by_month(subs: DataFrame, by: str = "month_number") -> DataFrame:
+    """Trial starts per month number, years merged (`by="month_number"`), or per
+    calendar month, as the month's first day (`by="month_start"`)."""
+    if by not in ("month_number", "month_start"):
+        raise ValueError("by must be 'month_number' or 'month_start'")
     trials = distinct_rows(subs.where(F.col("plan_id") == TRIAL))
-    return trials.groupBy(F.month("start_date").alias("month")).agg(F.count(F.lit(1)).alias("customer_count"))
+    month = F.month("start_date") if by == "month_number" else F.trunc("start_date", "month")
+    return trials.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("customer_count"))
 
 
 def plan_events_after(subs: DataFrame, plans: DataFrame, year: int = 2020) -> DataFrame:

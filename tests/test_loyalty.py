@@ -60,6 +60,7 @@ def test_ties_on_the_join_date(spark):
     assert sorted(r[1] for r in L.first_purchase(sales, menu).collect()) == ["x", "y"]
     assert sorted(r[1] for r in L.first_member_purchase(sales, menu, members).collect()) == ["x", "x", "y"]
     assert L.last_premember_purchase(sales, menu, members).count() == 0
+    assert sorted(r[1] for r in L.first_member_purchase(sales, menu, members, distinct=True).collect()) == ["x", "y"]
 
 
 def test_promotion_week_has_eight_days(spark):

@@ -111,3 +111,11 @@ def test_bucket_edges(spark):
     subs = spark.createDataFrame(rows, SCHEMAS["subscriptions"])
     got = sorted((r.period, r.customer_count) for r in S.days_to_annual_buckets(subs).collect())
     assert got == [("0 - 30 days", 2), ("31 - 60 days", 1), ("331 - 360 days", 1), ("361 - 390 days", 2)]
+
+
+def test_trials_by_calendar_month_split_years(spark):
+    subs = spark.createDataFrame([(1, 0, d("2020-03-05")), (2, 0, d("2021-03-09")), (2, 0, d("2021-03-09")),
+                                  (3, 1, d("2020-03-01"))], SCHEMAS["subscriptions"])
+    assert sorted(tuple(r) for r in S.trials_by_month(subs).collect()) == [(3, 2)]
+    by_start = sorted((r.month.isoformat(), r.customer_count) for r in S.trials_by_month(subs, "month_start").collect())
+    assert by_start == [("2020-03-01", 1), ("2021-03-01", 1)]
