@@ -61,18 +61,25 @@ def line_extras(lines: DataFrame) -> DataFrame:
     return explode_list(lines, "extras", "extras_id", ["record_id"])
 
 
-def typed_delivery_rows(runner_orders: DataFrame) -> DataFrame:
+def typed_delivery_rows(runner_orders: DataFrame, duration_rule: str = "first_two") -> DataFrame:
     """Every courier row with typed columns and a `quarantine_reason`.
 
     The reason is NULL when all non-missing values converted; otherwise it
-    names the values that did not.
+    names the values that did not. A duration is read from its first two
+    characters (`duration_rule="first_two"`, so `125 min` gives 12), or from
+    all its leading digits (`duration_rule="digits"`, giving 125).
     """
+    if duration_rule not in ("first_two", "digits"):
+        raise ValueError("duration_rule must be 'first_two' or 'digits'")
     pickup_raw, dist_raw, dur_raw = F.col("pickup_time"), F.col("distance"), F.col("duration")
     pickup_ok_text = pickup_raw.rlike(PICKUP_PATTERN)
     pickup = F.when(pickup_ok_text, pickup_raw.try_cast("timestamp_ntz"))
     distance_num = F.btrim(dist_raw, F.lit(DISTANCE_STRIP)).try_cast("decimal(38,10)")
     distance = F.round(distance_num, 2).try_cast("decimal(9,2)")
-    duration = F.trim(F.left(dur_raw, F.lit(2))).try_cast("int")
+    if duration_rule == "first_two":
+        duration = F.trim(F.left(dur_raw, F.lit(2))).try_cast("int")
+    else:
+        duration = F.nullif(F.regexp_extract(F.trim(dur_raw), r"^(\d+)", 1), F.lit("")).try_cast("int")
 
     typed = clean_columns(runner_orders, {
         "pickup_time": F.when(~is_missing_text(pickup_raw), pickup),
@@ -101,9 +108,11 @@ def typed_delivery_rows(runner_orders: DataFrame) -> DataFrame:
     )
 
 
-def typed_deliveries(runner_orders: DataFrame) -> DataFrame:
+def typed_deliveries(runner_orders: DataFrame, duration_rule: str = "first_two") -> DataFrame:
     """Typed courier rows whose values all converted (the deliveries table)."""
-    return typed_delivery_rows(runner_orders).where(F.col("quarantine_reason").isNull()).select(*DELIVERY_COLUMNS)
+    return typed_delivery_rows(runner_orders, duration_rule).where(F.col("quarantine_reason").isNull()).select(
+        *DELIVERY_COLUMNS
+    )
 
 
 def quarantined_deliveries(runner_orders: DataFrame) -> DataFrame:

@@ -98,9 +98,12 @@ def plan_events_after(subs: DataFrame, plans: DataFrame, year: int = 2020) -> Da
     return later.join(plans, "plan_id").groupBy("plan_name").agg(F.count(F.lit(1)).alias("events"))
 
 
-def churn_rate(subs: DataFrame) -> DataFrame:
+def churn_rate(subs: DataFrame, distinct_customers: bool = False) -> DataFrame:
+    """Churn events (or, with `distinct_customers=True`, customers who ever
+    churned) and their share of all customers, 1 dp."""
+    churned = F.count_if(F.col("plan_id") == CHURN)
     per_customer = distinct_rows(subs).groupBy("customer_id").agg(
-        F.count_if(F.col("plan_id") == CHURN).alias("_churns")
+        (F.least(churned, F.lit(1)) if distinct_customers else churned).alias("_churns")
     )
     totals = per_customer.agg(
         F.sum("_churns").cast("bigint").alias("customers_churned"), F.count(F.lit(1)).alias("_n")
@@ -142,9 +145,12 @@ def plan_snapshot(subs: DataFrame, plans: DataFrame, as_of: dt.date = dt.date(20
     return share_of_total(counts, "customer_count", customer_count(rows), scale=2)
 
 
-def annual_upgrades(subs: DataFrame, plans: DataFrame, year: int = 2020) -> DataFrame:
+def annual_upgrades(subs: DataFrame, plans: DataFrame, year: int = 2020,
+                    distinct_customers: bool = False) -> DataFrame:
+    """Annual plan starts in `year`: events, or distinct customers with `distinct_customers=True`."""
     rows = distinct_rows(subs.where((F.col("plan_id") == PRO_ANNUAL) & year_range(year)))
-    return rows.join(plans, "plan_id").groupBy("plan_name").agg(F.count(F.lit(1)).alias("customer_count"))
+    count = F.count_distinct("customer_id") if distinct_customers else F.count(F.lit(1))
+    return rows.join(plans, "plan_id").groupBy("plan_name").agg(count.alias("customer_count"))
 
 
 def days_to_annual(subs: DataFrame) -> DataFrame:

@@ -77,6 +77,8 @@ def test_units_and_quarantine(spark):
     held = {r.order_id: r.quarantine_reason for r in K.quarantined_deliveries(df).collect()}
     assert sorted(held) == [3, 4]
     assert "pickup_time" in held[3] and "duration" in held[4]
+    digits = {r.order_id: r.duration_minutes for r in K.typed_deliveries(df, duration_rule="digits").collect()}
+    assert digits[1] == 25 and digits[2] == 125 and digits[4] == 9 and digits[5] is None
 
 
 def test_record_ids_are_dense_and_repeatable(spark):

@@ -119,3 +119,13 @@ def test_trials_by_calendar_month_split_years(spark):
     assert sorted(tuple(r) for r in S.trials_by_month(subs).collect()) == [(3, 2)]
     by_start = sorted((r.month.isoformat(), r.customer_count) for r in S.trials_by_month(subs, "month_start").collect())
     assert by_start == [("2020-03-01", 1), ("2021-03-01", 1)]
+
+
+def test_events_or_distinct_customers(spark, plans):
+    subs = spark.createDataFrame([(1, 0, d("2020-01-01")), (1, 4, d("2020-02-01")), (1, 1, d("2020-03-01")),
+                                  (1, 4, d("2020-04-01")), (2, 0, d("2020-01-01")), (2, 3, d("2020-02-01")),
+                                  (2, 3, d("2020-06-01"))], SCHEMAS["subscriptions"])
+    assert S.churn_rate(subs).collect()[0].customers_churned == 2
+    assert S.churn_rate(subs, distinct_customers=True).collect()[0].customers_churned == 1
+    assert S.annual_upgrades(subs, plans).collect()[0].customer_count == 2
+    assert S.annual_upgrades(subs, plans, distinct_customers=True).collect()[0].customer_count == 1
