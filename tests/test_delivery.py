@@ -112,3 +112,18 @@ def test_speed_handles_zero_duration_and_large_values(spark):
     df = df.withColumn("distance_km", F.col("distance_km").cast("decimal(9,2)"))
     got = {r.order_id: r.speed_km_h for r in B.delivery_speed(df).collect()}
     assert str(got[1]) == "100.00" and got[2] is None
+
+
+def test_distance_and_wait_by_line_or_by_order(spark):
+    t0 = dt.datetime(2021, 1, 1, 12, 0, 0)
+    lines = spark.createDataFrame([(1, 7, 1, "", "", t0), (1, 7, 1, "", "", t0), (2, 7, 1, "", "", t0)],
+                                  SCHEMAS["customer_orders"])
+    runs = spark.createDataFrame(
+        [(1, 3, t0 + dt.timedelta(minutes=10), 10.0, 20, ""), (2, 3, t0 + dt.timedelta(minutes=4), 4.0, 8, "")],
+        "order_id long, runner_id long, pickup_time timestamp_ntz, distance_km double, duration_minutes int, "
+        "cancellation string",
+    ).withColumn("distance_km", F.col("distance_km").cast("decimal(9,2)"))
+    assert str(B.customer_distance(lines, runs).collect()[0].average_distance_km) == "8.00"
+    assert str(B.customer_distance(lines, runs, grain="order").collect()[0].average_distance_km) == "7.00"
+    assert str(B.pickup_wait(lines, runs).collect()[0].average_time_mins) == "8.00"
+    assert str(B.pickup_wait(lines, runs, grain="order").collect()[0].average_time_mins) == "7.00"
