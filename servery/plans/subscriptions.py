@@ -158,9 +158,11 @@ def days_to_annual(subs: DataFrame) -> DataFrame:
     return d.agg(ratio_half_up(F.sum("days"), F.count("days"), 0).cast("bigint").alias("average_days"))
 
 
-def days_to_annual_buckets(subs: DataFrame, width: int = 30, buckets: int = 12) -> DataFrame:
+def days_to_annual_buckets(subs: DataFrame, width: int = 30, buckets: int = 12, closed: str = "left") -> DataFrame:
+    """Days to an annual start in `width`-day periods. By default day 30 falls in
+    `31 - 60 days`; `closed="right"` puts each day in the period its label names."""
     d = time_to_event(subs, "customer_id", "start_date", PRO_ANNUAL, "plan_id", "days")
-    return histogram(d, "days", width, buckets, "period", "customer_count", "average_days")
+    return histogram(d, "days", width, buckets, "period", "customer_count", "average_days", closed)
 
 
 def downgrades(subs: DataFrame, year: int = 2020) -> DataFrame:

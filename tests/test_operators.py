@@ -90,3 +90,9 @@ def test_explode_list_keeps_blank_and_repeated_tokens(spark):
     df = spark.createDataFrame([(1, " 3 , 5 "), (2, ""), (3, "4,4"), (4, None)], "id int, l string")
     got = sorted((r.id, r.tok) for r in explode_list(df, "l", "tok", ["id"]).collect())
     assert got == [(1, "3"), (1, "5"), (2, ""), (3, "4"), (3, "4")]
+
+
+def test_right_closed_buckets_follow_their_labels(spark):
+    df = spark.createDataFrame([(v,) for v in (0, 30, 31, 360, 361)], "days int")
+    got = sorted((r.period, r["count"]) for r in histogram(df, "days", 30, 12, closed="right").collect())
+    assert got == [("0 - 30 days", 2), ("31 - 60 days", 1), ("331 - 360 days", 1), ("361 - 390 days", 1)]
