@@ -8,6 +8,7 @@ They work on UTF-8 bytes, whose split, lower and translate run in C.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -21,6 +22,8 @@ SPACE = " \t\n\v\f\r"
 # Byte table of plain_words: word bytes map to themselves in lower case, all others to a space.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
+PLAIN_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+
 
 def utf8(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
