@@ -10,8 +10,9 @@ that share a band fall into one bucket.
 A bucket of n documents would hold n * n / 2 pairs. Instead its members are
 joined to one centre: the member that shares the most buckets with others,
 which in a group of edited copies is the text they were made from. Members
-that this leaves outside the centre's component are then compared with the
-whole bucket, so no link between different texts is lost to the star shape.
+that this leaves outside the centre's component are centres in turn: in small
+buckets all of them, in large ones a few at a time for as long as that finds
+new links.
 Every candidate pair is confirmed on the full shingle sets.
 """
 
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from servery.llm.components import connected_components
@@ -110,7 +111,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                    percent: int = 80, bands: int = 40, rows: int = 6) -> DataFrame:
+                    percent: int = 80, bands: int = 40, rows: int = 6, small: int = 32, centres: int = 2) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of `docs`.
 
     Documents are linked when the shared part of their sets of `words`-word
@@ -118,6 +119,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id reachable over links, and kept marks that one document. With the default
     bands a pair at 80 percent is missed with a chance of about one in 200,000.
 
+    In buckets of more than `small` texts, those the first centre does not
+    reach are tried as further centres, `centres` per bucket at first and more
+    in each later pass, until a pass finds no link. Two such texts that are
+    alike, but in none of their common buckets near a centre, stay apart.
+
     Texts with equal sets are one node, so any number of exact copies costs
     nothing beyond their own rows. Null and empty texts have no shingles and
     stay alone. Rows that repeat an id all appear; a null id is its own
@@ -143,17 +149,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = confirmed(stars.select(*edge).distinct(), texts, words, percent).checkpoint()
     joined = connected_components(links)
 
-    # Members outside their hub's component meet the rest of the bucket.
+    # Members outside their hub's component become centres themselves, a few per bucket at a time.
     placed = (members.join(joined, "node", "left")
-              .select("bucket", "node", F.coalesce("component", "node").alias("component")))
+              .select("bucket", "node", "reach", F.coalesce("component", "node").alias("component")).checkpoint())
     homes = hubs.join(joined.withColumnRenamed("node", "hub"), "hub", "left").select(
         "bucket", F.coalesce("component", "hub").alias("home"))
+    turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "node"))
     outside = (placed.join(homes, "bucket").where("component <> home")
-               .select("bucket", F.col("node").alias("hub"), F.col("component").alias("other")))
-    rest = placed.join(outside, "bucket").where("component <> other").select(*edge).distinct()
-    tested = stars.select(*edge).distinct()
-    more = confirmed(rest.join(tested, ["a", "b"], "left_anti"), texts, words, percent)
-    joined = connected_components(links.union(more))
+               .select("bucket", F.col("node").alias("hub"), F.col("component").alias("other"), turn.alias("turn"))
+               .join(crowded, "bucket").select("*", (F.col("size") <= small).alias("small")).checkpoint())
+    first, last = 0, centres
+    while outside.where(F.col("turn") > first).count():
+        now = F.col("turn").between(first + 1, last) & ~F.col("small") | F.lit(first == 0) & F.col("small")
+        rest = placed.join(outside.where(now), "bucket").where("component <> other").select(*edge).distinct()
+        more = confirmed(rest, texts, words, percent).checkpoint()
+        if not more.count():
+            break
+        links, first, last = links.union(more), last, 2 * last + centres
+    joined = connected_components(links)
 
     grouped = (nodes.select("digest", "node").join(joined, "node", "left")
                .select("digest", F.coalesce("component", "node").alias("component_id")))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servery.llm.text import utf8
+from servery.sources.sinks import checkpoint_root
 from servery.sources.tables import table_path
 
 SYMBOLS, CAPITALS = b"#*$%&|<>{}\\^~=", bytes(range(65, 91))
@@ -110,7 +111,7 @@ class WordFeatures(dict):
         return found / max(1, len(words))
 
 
-def score_quality(docs: DataFrame, text_col: str = "text", features: int = 1024, max_fit: int = 20_000) -> DataFrame:
+def score_quality(docs: DataFrame, text_col: str = "text", features: int = 512, max_fit: int = 10_000) -> DataFrame:
     """`docs` with `quality`, the chance from 0 to 1 that a text is good.
 
     The labellers vote on every document. The scorer is then fitted on about
@@ -139,7 +140,9 @@ def score_quality(docs: DataFrame, text_col: str = "text", features: int = 1024,
 
     share = min(1.0, max_fit / total)
     picked = docs.where(F.pmod(F.xxhash64(text, F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
-    examples = picked.select(example(text).alias("e")).select("e.good", array_to_vector("e.features").alias("features"))
+    examples = picked.select(example.asNondeterministic()(text).alias("e")).select("e.good", array_to_vector("e.features").alias("features"))
+    checkpoint_root(docs.sparkSession)
+    examples = examples.checkpoint()  # the fit passes over them many times
     both = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")),
                              F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight"))))
     model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50).fit(
