@@ -11,8 +11,8 @@ A bucket of n documents would hold n * n / 2 pairs. Instead its members are
 joined to one centre: the member that shares the most buckets with others,
 which in a group of edited copies is the text they were made from. Members
 that this leaves outside the centre's component are centres in turn: in small
-buckets all of them, in large ones a few at a time for as long as that finds
-new links.
+buckets all of them, in large ones one by one for as long as that finds new
+links.
 Every candidate pair is confirmed on the full shingle sets.
 """
 
@@ -111,7 +111,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                    percent: int = 80, bands: int = 40, rows: int = 6, small: int = 32, centres: int = 2) -> DataFrame:
+                    percent: int = 80, bands: int = 40, rows: int = 6, small: int = 32) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of `docs`.
 
     Documents are linked when the shared part of their sets of `words`-word
@@ -120,9 +120,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bands a pair at 80 percent is missed with a chance of about one in 200,000.
 
     In buckets of more than `small` texts, those the first centre does not
-    reach are tried as further centres, `centres` per bucket at first and more
-    in each later pass, until a pass finds no link. Two such texts that are
-    alike, but in none of their common buckets near a centre, stay apart.
+    reach are tried as further centres, one per bucket and pass, until a pass
+    finds no link. Two such texts that are alike, but are a centre in none of
+    their common buckets, can stay apart.
 
     Texts with equal sets are one node, so any number of exact copies costs
     nothing beyond their own rows. Null and empty texts have no shingles and
@@ -141,32 +141,41 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     reach = shared.groupBy("node").agg(F.sum("size").alias("reach"))
     members = shared.select("bucket", "node").join(reach, "node").checkpoint()
 
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", (-F.col("node")).alias("n"))).alias("top"))
-    hubs = hubs.select("bucket", (-F.col("top.n")).alias("hub"))
-    stars = members.join(hubs, "bucket").where("node <> hub")
-    edge = (F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    hubs = (members.groupBy("bucket").agg(F.max(F.struct("reach", (-F.col("node")).alias("n"))).alias("top"))
+            .select("bucket", (-F.col("top.n")).alias("hub"), F.col("top.reach").alias("hub_reach")))
+    stars = members.join(hubs, "bucket").where("node <> hub").select("bucket", "node", "hub", "hub_reach").checkpoint()
     texts = named.withColumnRenamed("id", "node")
-    links = confirmed(stars.select(*edge).distinct(), texts, words, percent).checkpoint()
-    joined = connected_components(links)
-
-    # Members outside their hub's component become centres themselves, a few per bucket at a time.
-    placed = (members.join(joined, "node", "left")
-              .select("bucket", "node", "reach", F.coalesce("component", "node").alias("component")).checkpoint())
-    homes = hubs.join(joined.withColumnRenamed("node", "hub"), "hub", "left").select(
-        "bucket", F.coalesce("component", "hub").alias("home"))
-    turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "node"))
-    outside = (placed.join(homes, "bucket").where("component <> home")
-               .select("bucket", F.col("node").alias("hub"), F.col("component").alias("other"), turn.alias("turn"))
-               .join(crowded, "bucket").select("*", (F.col("size") <= small).alias("small")).checkpoint())
-    first, last = 0, centres
-    while outside.where(F.col("turn") > first).count():
-        now = F.col("turn").between(first + 1, last) & ~F.col("small") | F.lit(first == 0) & F.col("small")
-        rest = placed.join(outside.where(now), "bucket").where("component <> other").select(*edge).distinct()
-        more = confirmed(rest, texts, words, percent).checkpoint()
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        edges = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        return confirmed(edges, texts, words, percent).checkpoint()
+
+    def component(joined: DataFrame, node: str, name: str) -> DataFrame:
+        return joined.select(F.col("node").alias(node), F.col("component").alias(name))
+
+    def apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+        """The pairs whose two ends are in different components so far."""
+        both = pairs.join(component(joined, "node", "c"), "node", "left").join(component(joined, "hub", "h"), "hub", "left")
+        return both.where(F.coalesce("c", "node") != F.coalesce("h", "hub")).select(pairs.columns)
+
+    # Most members belong to the strongest centre they meet; the others try all their centres.
+    nearest = stars.groupBy("node").agg(F.max_by("hub", F.struct("hub_reach", -F.col("hub"))).alias("hub"))
+    links = linked(nearest)
+    links = links.union(linked(apart(stars.select("node", "hub"), connected_components(links))))
+
+    # Members outside their hub's component become centres themselves, in large buckets one at a time.
+    done = 0
+    while True:
+        joined = connected_components(links)
+        outside = apart(stars.select("bucket", "node", "hub"), joined).select("bucket", F.col("node").alias("hub"))
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("hub", "bucket")))
+        chosen = (outside.join(crowded, "bucket").withColumn("turn", turn)
+                  .where((F.col("turn") == done + 1) | (F.lit(done == 0) & (F.col("size") <= small))))
+        more = linked(apart(members.select("bucket", "node").join(chosen.select("bucket", "hub"), "bucket")
+                            .where("node <> hub"), joined))
         if not more.count():
             break
-        links, first, last = links.union(more), last, 2 * last + centres
-    joined = connected_components(links)
+        links, done = links.union(more), done + 1
 
     grouped = (nodes.select("digest", "node").join(joined, "node", "left")
                .select("digest", F.coalesce("component", "node").alias("component_id")))
