@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servery.functions.text import split_tokens
+from servery.sources.sinks import checkpoint_root
 
 
 def clean_columns(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
@@ -68,8 +69,10 @@ def with_row_id(
         # low 33 bits are the row's position within its sorted partition.
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
     )
-    # The counts and the rows each run the range shuffle; both sample the
-    # same input with the same seeds, so they see identical ranges.
+    # Range borders come from a sample, so a second run of the shuffle may cut
+    # elsewhere. The placed rows are stored once and both uses read that copy.
+    checkpoint_root(spark)
+    placed = placed.checkpoint()
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

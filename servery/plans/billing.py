@@ -28,6 +28,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from servery.operators.recurring import expand_recurring
 from servery.plans.subscriptions import (
@@ -40,12 +41,19 @@ from servery.plans.subscriptions import (
     history,
     year_range,
 )
-from servery.sources.sinks import output_root, read_stored, write_table
+from servery.sources.sinks import is_stored, output_root, read_or_empty, source_key, write_table
 from servery.sources.tables import Tables
 
-LEDGER_COLUMNS = ["customer_id", "plan_id", "plan_name", "payment_date", "amount", "payment_order"]
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("plan_id", T.IntegerType()),
+    T.StructField("plan_name", T.StringType()),
+    T.StructField("payment_date", T.DateType()),
+    T.StructField("amount", T.DecimalType(18, 2)),
+    T.StructField("payment_order", T.IntegerType()),
+])
 # Customers shown in the worked example of the ledger.
-EXAMPLE_LEDGER_CUSTOMERS = tuple(c for c in EXAMPLE_CUSTOMERS if c != 11)
+EXAMPLE_LEDGER_CUSTOMERS = tuple(c for c in EXAMPLE_CUSTOMERS if c != 1011)
 CREDIT_WINDOW_DAYS = 30
 
 
@@ -85,24 +93,23 @@ def payment_schedule(subs: DataFrame, plans: DataFrame, year: int = 2020) -> Dat
     )
 
 
-def ledger_path(out_dir: str) -> str:
-    return f"{out_dir}/payments"
+def ledger_path(out_dir: str, year: int) -> str:
+    return f"{out_dir}/payments/year={year}"
 
 
 def build_payment_ledger(subs: DataFrame, plans: DataFrame, out_dir: str, year: int = 2020) -> DataFrame:
-    """Store the ledger of `year` under `out_dir/payments`, partitioned by year.
+    """Store the ledger of `year` in its own folder under `out_dir/payments`.
 
-    Only that year's partition is replaced; other years stay. Returns the
-    stored rows of the year.
+    The year's stored rows are replaced as a whole, also by no rows; other
+    years stay. Returns the stored rows of the year.
     """
-    ledger = payment_schedule(subs, plans, year).withColumn("year", F.lit(year))
-    write_table(ledger, ledger_path(out_dir), partition_by=["year"])
+    write_table(payment_schedule(subs, plans, year), ledger_path(out_dir, year))
     return read_ledger(subs.sparkSession, out_dir, year)
 
 
 def read_ledger(spark: SparkSession, out_dir: str, year: int) -> DataFrame:
-    """Stored ledger rows of one year (only that partition is read)."""
-    return read_stored(spark, ledger_path(out_dir)).where(F.col("year") == year).select(*LEDGER_COLUMNS)
+    """Stored ledger rows of one year; none if the year was never stored."""
+    return read_or_empty(spark, ledger_path(out_dir, year), LEDGER_SCHEMA)
 
 
 def customer_payments(ledger: DataFrame, customer_ids=EXAMPLE_LEDGER_CUSTOMERS) -> DataFrame:
@@ -127,18 +134,23 @@ def run_payment_schedule(spark: SparkSession, tables_dir: str, year: int = 2020)
     return payment_schedule(t.subscriptions, t.plans, year)
 
 
+def ledger_root(spark: SparkSession, tables_dir: str, out_dir: str | None) -> str:
+    """Where ledgers are stored: `out_dir`, or a folder of the warehouse for each input folder."""
+    return out_dir or f"{output_root(spark)}/ledger-{source_key(tables_dir)}"
+
+
 def run_build_payment_ledger(spark: SparkSession, tables_dir: str, year: int = 2020,
                              out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return build_payment_ledger(t.subscriptions, t.plans, out_dir or output_root(spark), year)
+    return build_payment_ledger(t.subscriptions, t.plans, ledger_root(spark, tables_dir, out_dir), year)
 
 
 def run_customer_payments(spark: SparkSession, tables_dir: str, customer_ids=EXAMPLE_LEDGER_CUSTOMERS,
                           year: int = 2020, out_dir: str | None = None) -> DataFrame:
-    """Store the year's ledger from the given tables, then read back the chosen customers' rows."""
-    out = out_dir or output_root(spark)
-    t = Tables(spark, tables_dir)
-    build_payment_ledger(t.subscriptions, t.plans, out, year)
+    """The chosen customers' rows of the stored ledger; a year not stored yet is built first."""
+    out = ledger_root(spark, tables_dir, out_dir)
+    if not is_stored(spark, ledger_path(out, year)):
+        run_build_payment_ledger(spark, tables_dir, year, out)
     return customer_payments(read_ledger(spark, out, year), customer_ids)
 
 

@@ -17,13 +17,12 @@ rebuilt from it (`rebuild_ratings_table`).
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from servery.sources.sinks import checkpoint_root, output_root, read_or_empty, read_stored, write_table
+from servery.sources.sinks import checkpoint_root, output_root, read_or_empty, read_stored, source_key, write_table
 from servery.sources.tables import SCHEMAS, Tables
 
 RATING_COLUMNS = ["order_id", "rating", "comment", "rating_date"]
@@ -107,11 +106,6 @@ def rebuild_ratings_table(spark: SparkSession, table_dir: str, range_width: int
     return read_stored(spark, table).select(*RATING_COLUMNS)
 
 
-def source_key(tables_dir: str) -> str:
-    """Short stable name for an input folder, so stores of different inputs stay apart."""
-    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def run_load_runner_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     raw = Tables(spark, tables_dir).runner_ratings
     table_dir = f"{out_dir or output_root(spark)}/ratings-{source_key(tables_dir)}"

@@ -386,20 +386,6 @@ r AS (SELECT *, dense_rank() OVER (PARTITION BY customer_id ORDER BY n DESC) AS
 SELECT customer_id, product_name AS favourite_item, n AS times_purchased FROM r WHERE rk = 1
 """
 
-FIRST_MEMBER_PURCHASE_SQL = f"""
-WITH s AS (SELECT ms.*, j.join_date FROM {_MENU_SALES} ms JOIN {_JOIN_DATES} j USING (customer_id)
-           WHERE ms.order_date >= j.join_date),
-r AS (SELECT *, dense_rank() OVER (PARTITION BY customer_id ORDER BY order_date) AS rk FROM s)
-SELECT customer_id, product_name AS first_item_purchased, join_date, order_date FROM r WHERE rk = 1
-"""
-
-LAST_PREMEMBER_PURCHASE_SQL = f"""
-WITH s AS (SELECT ms.*, j.join_date FROM {_MENU_SALES} ms JOIN {_JOIN_DATES} j USING (customer_id)
-           WHERE ms.order_date < j.join_date),
-r AS (SELECT *, dense_rank() OVER (PARTITION BY customer_id ORDER BY order_date DESC) AS rk FROM s)
-SELECT customer_id, product_name AS last_item_purchased, order_date, join_date FROM r WHERE rk = 1
-"""
-
 PREMEMBER_SPEND_SQL = f"""
 SELECT ms.customer_id, count(*) AS total_items, CAST(sum(ms.price) AS BIGINT) AS total_amount_spent
 FROM {_MENU_SALES} ms JOIN {_JOIN_DATES} j USING (customer_id)
@@ -449,17 +435,6 @@ SELECT ms.customer_id, ms.order_date, ms.product_name, ms.price,
 FROM {_MENU_SALES} ms LEFT JOIN members m ON ms.customer_id = m.customer_id
 """
 
-MEMBER_PURCHASE_REPORT_SQL = f"""
-WITH f AS (SELECT ms.customer_id, ms.order_date, ms.product_name, ms.price,
-                  CASE WHEN j.join_date <= ms.order_date THEN 'Y' ELSE 'N' END AS member
-           FROM {_MENU_SALES} ms LEFT JOIN {_JOIN_DATES} j USING (customer_id))
-SELECT customer_id, order_date, product_name, price, member,
-       CASE WHEN member = 'Y'
-            THEN CAST(dense_rank() OVER (PARTITION BY customer_id, member ORDER BY order_date) AS INTEGER)
-       END AS ranking
-FROM f
-"""
-
 CUSTOMER_LOYALTY_SUMMARY_SQL = """
 WITH p AS (SELECT s.customer_id, s.order_date, m.price, m.product_name
            FROM diner_sales s LEFT JOIN menu m ON s.product_id = m.product_id),

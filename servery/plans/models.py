@@ -146,32 +146,25 @@ def hourly_volume(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_volume_forecast(lines: DataFrame, horizon_hours: int = 168, weeks: int = 8) -> DataFrame:
+def order_volume_forecast(lines: DataFrame, horizon_hours: int = 168) -> DataFrame:
     """Pizzas per hour for the `horizon_hours` after the last ordered hour.
 
-    Seasonal average: each future hour gets the mean count of the same
-    weekday and hour over the last `weeks` weeks of data, hours without
-    orders counting as 0.
+    Seasonal average over the whole history: each future hour gets the mean
+    count of the same hour of the week, over as many weeks as the data cover
+    it. Hours without orders count as 0; so does an hour of the week that the
+    data do not reach.
     """
     hourly = hourly_volume(lines)
-    last = hourly.agg(F.max("hour_start").alias("last_hour"))
-    span = F.expr(f"INTERVAL {weeks * 7} DAYS")
-    recent = hourly.crossJoin(F.broadcast(last)).where(F.col("hour_start") > F.col("last_hour") - span)
-    profile = recent.groupBy(
-        F.dayofweek("hour_start").alias("dow"), F.hour("hour_start").alias("hod")
-    ).agg((F.sum("pizzas") / F.lit(float(weeks))).alias("forecast_pizzas"))
-    future = last.select(
-        F.explode(
-            F.sequence(F.col("last_hour") + F.expr("INTERVAL 1 HOUR"),
-                       F.col("last_hour") + F.expr(f"INTERVAL {horizon_hours} HOURS"),
-                       F.expr("INTERVAL 1 HOUR"))
-        ).alias("hour_start")
-    )
-    return future.join(
-        F.broadcast(profile),
-        (F.dayofweek("hour_start") == F.col("dow")) & (F.hour("hour_start") == F.col("hod")),
-        "left",
-    ).select("hour_start", F.coalesce("forecast_pizzas", F.lit(0.0)).alias("forecast_pizzas"))
+    ends = hourly.agg(F.min("hour_start").alias("first_hour"), F.max("hour_start").alias("last_hour"))
+    slot = F.expr("pmod(timestampdiff(HOUR, first_hour, hour_start), 168)")
+    covered = F.expr("floor((timestampdiff(HOUR, first_hour, last_hour) - slot) / 168) + 1")
+    profile = hourly.crossJoin(F.broadcast(ends)).groupBy(slot.alias("slot")).agg(F.sum("pizzas").alias("pizzas"))
+    future = ends.select("*", F.explode(
+        F.sequence(F.col("last_hour") + F.expr("INTERVAL 1 HOUR"),
+                   F.col("last_hour") + F.expr(f"INTERVAL {horizon_hours} HOURS"),
+                   F.expr("INTERVAL 1 HOUR"))).alias("hour_start")).withColumn("slot", slot)
+    return future.join(F.broadcast(profile), "slot", "left").select(
+        "hour_start", F.coalesce(F.col("pizzas") / covered, F.lit(0.0)).alias("forecast_pizzas"))
 
 
 # ---------------------------------------------------------------------------

@@ -28,7 +28,7 @@ from servery.sources.tables import Tables
 
 TRIAL, BASIC, PRO_MONTHLY, PRO_ANNUAL, CHURN = 0, 1, 2, 3, 4
 # Customer ids used by the worked examples of the customer journey.
-EXAMPLE_CUSTOMERS = (1, 2, 11, 13, 15, 16, 18, 19)
+EXAMPLE_CUSTOMERS = (1001, 1002, 1011, 1013, 1015, 1016, 1018, 1019)
 
 
 def history_window():

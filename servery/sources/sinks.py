@@ -7,6 +7,8 @@ warehouse directory, which on a cluster points at shared storage.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -32,6 +34,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def source_key(tables_dir: str) -> str:
+    """Short stable name for an input folder, so stores of different inputs stay apart."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at `path`."""
+    try:
+        spark.read.schema("x int").parquet(path)
+        return True
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return False
+        raise
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Store `df` at `path`, replacing it.
 

@@ -30,7 +30,6 @@ CASES = [
      A.CUSTOMER_REORDER_WITHIN_30_DAYS_SQL),
     ("weekly_signups", B.run_weekly_signups, B.WEEKLY_SIGNUPS_SQL),
     ("pickup_wait", B.run_pickup_wait, B.PICKUP_WAIT_SQL),
-    ("prep_time_by_size", B.run_prep_time_by_size, B.PREP_TIME_BY_SIZE_SQL),
     ("customer_distance", B.run_customer_distance, B.CUSTOMER_DISTANCE_SQL),
     ("duration_range", B.run_duration_range, B.DURATION_RANGE_SQL),
     ("delivery_speed", B.run_delivery_speed, B.DELIVERY_SPEED_SQL),

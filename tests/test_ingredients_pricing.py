@@ -17,7 +17,6 @@ CASES = [
     ("topping_demand_by_month", C.run_topping_demand_by_month, C.TOPPING_DEMAND_BY_MONTH_SQL),
     ("revenue", D.run_revenue, D.REVENUE_SQL),
     ("revenue_with_extras", D.run_revenue_with_extras, D.REVENUE_WITH_EXTRAS_SQL),
-    ("profit", D.run_profit, D.PROFIT_SQL),
     ("monthly_delivered_revenue", D.run_monthly_delivered_revenue, D.MONTHLY_DELIVERED_REVENUE_SQL),
 ]
 

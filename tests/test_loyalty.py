@@ -13,13 +13,10 @@ CASES = [
     ("top_product", L.run_top_product, L.TOP_PRODUCT_SQL),
     ("max_id_product_sales", L.run_max_id_product_sales, L.MAX_ID_PRODUCT_SALES_SQL),
     ("favourite_products", L.run_favourite_products, L.FAVOURITE_PRODUCTS_SQL),
-    ("first_member_purchase", L.run_first_member_purchase, L.FIRST_MEMBER_PURCHASE_SQL),
-    ("last_premember_purchase", L.run_last_premember_purchase, L.LAST_PREMEMBER_PURCHASE_SQL),
     ("premember_spend", L.run_premember_spend, L.PREMEMBER_SPEND_SQL),
     ("loyalty_points", L.run_loyalty_points, L.LOYALTY_POINTS_SQL),
     ("promo_points", L.run_promo_points, L.PROMO_POINTS_SQL),
     ("member_flag_joined", L.run_member_flag_joined, L.MEMBER_FLAG_JOINED_SQL),
-    ("member_purchase_report", L.run_member_purchase_report, L.MEMBER_PURCHASE_REPORT_SQL),
     ("customer_loyalty_summary", L.run_customer_loyalty_summary, L.CUSTOMER_LOYALTY_SUMMARY_SQL),
     ("loyalty_monthly_members", L.run_loyalty_monthly_members, L.LOYALTY_MONTHLY_MEMBERS_SQL),
 ]

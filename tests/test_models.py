@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from servery.plans import models as M
 from servery.plans.delivery.cleaning import clean_order_lines, typed_deliveries
 from servery.plans.delivery.ratings import current_ratings, loadable_ratings
-from servery.sources.tables import Tables
+from servery.sources.tables import SCHEMAS, Tables
 from tests.conftest import data_dir, duck_for
 
 
@@ -64,18 +64,23 @@ def test_rating_model_held_out_is_no_worse_than_the_mean(spark, tables):
     assert out.count() == M.delivery_features(lines, deliveries).count()
 
 
-def _brute_force_forecast(con, weeks=8, horizon=168, until=None):
-    cond = f"WHERE order_time < TIMESTAMP '{until}'" if until else ""
-    hourly = con.execute(f"SELECT date_trunc('hour', order_time) AS h, count(*) AS n FROM customer_orders {cond} "
-                         "GROUP BY 1").df()
-    last = hourly.h.max()
-    recent = hourly[hourly.h > last - pd.Timedelta(days=7 * weeks)]
-    profile = recent.groupby([recent.h.dt.dayofweek, recent.h.dt.hour]).n.sum() / weeks
-    out = {}
-    for k in range(1, horizon + 1):
-        t = last + pd.Timedelta(hours=k)
-        out[t.to_pydatetime()] = float(profile.get((t.dayofweek, t.hour), 0.0))
-    return out
+def _brute_force_forecast(con, horizon=168):
+    hourly = con.execute("SELECT date_trunc('hour', order_time) AS h, count(*) AS n FROM customer_orders GROUP BY 1").df()
+    every = hourly.set_index("h").n.reindex(pd.date_range(hourly.h.min(), hourly.h.max(), freq="h"), fill_value=0)
+    profile = every.groupby([every.index.dayofweek, every.index.hour]).mean()
+    last = every.index[-1]
+    return {(t := last + pd.Timedelta(hours=k)).to_pydatetime(): float(profile.get((t.dayofweek, t.hour), 0.0))
+            for k in range(1, horizon + 1)}
+
+
+def test_forecast_reads_the_whole_history(spark):
+    start = dt.datetime(2021, 3, 1)
+    hours = [(1, 1, 1, None, None, start + dt.timedelta(hours=h)) for h in range(14 * 24)]
+    steady = M.order_volume_forecast(spark.createDataFrame(hours, SCHEMAS["customer_orders"])).collect()
+    assert len(steady) == 168 and {r.forecast_pizzas for r in steady} == {1.0}
+    old = [(2, 1, 1, None, None, start - dt.timedelta(days=350))] * 60
+    more = M.order_volume_forecast(spark.createDataFrame(hours + old, SCHEMAS["customer_orders"])).collect()
+    assert {r.forecast_pizzas for r in more} != {1.0}
 
 
 def test_forecast_equals_brute_force_seasonal_average(spark, tables):

@@ -104,6 +104,18 @@ def test_rebuilding_a_year_keeps_other_years(spark, plans, scratch):
     assert P.read_ledger(spark, out, 2021).count() == 10
 
 
+def test_a_year_without_payments_replaces_what_was_stored(spark, plans, scratch):
+    out = f"{scratch}/ledger-empty"
+    subs = spark.createDataFrame([(7, 1, d("2020-12-01"))], SCHEMAS["subscriptions"])
+    assert P.read_ledger(spark, out, 2020).count() == 0
+    assert P.build_payment_ledger(subs, plans, out, 2020).count() == 1
+    assert P.build_payment_ledger(subs.limit(0), plans, out, 2020).count() == 0
+
+
+def test_payments_of_a_year_without_any(spark):
+    assert P.run_customer_payments(spark, data_dir("sf0.001"), year=1990).count() == 0
+
+
 def test_bucket_edges(spark):
     rows = [(i, 0, d("2020-01-01")) for i in range(6)]
     for i, days in enumerate([0, 29, 30, 359, 360, 900]):
