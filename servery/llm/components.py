@@ -11,28 +11,31 @@ from servery.sources.sinks import checkpoint_root
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of `edges` (a, b); component is the smallest node reachable.
 
-    Each pass maps every node to the smallest node among itself and its
-    neighbours, then replaces the edges by those between the mapped nodes.
-    Contracted edges vanish, so the table shrinks by a factor per pass and a
-    star of any size is done in one. All passes are grouped minimums and key
-    joins; nothing but one count per pass reaches the driver. An edge with a
-    null end is ignored; no edges give no rows.
+    Each pass maps every node to the first among itself and its neighbours, in
+    the order of a hash, then replaces the edges by those between the mapped
+    nodes. The hash makes every pass shrink the graph by a factor, whatever its
+    shape: a star is done in two and a path of n nodes in about log n. All
+    passes are grouped minimums and key joins; nothing but one count per pass
+    reaches the driver. Edges with a null end or equal ends are ignored.
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.where("a <> b").select("a", "b").distinct().checkpoint()
-    found = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
+    found = edges.select(F.col("a").alias("node"), F.col("a").alias("root")).limit(0)
     first = True
     while edges.count():
+        ranked = lambda c: F.struct(F.xxhash64(c).alias("rank"), F.col(c).alias("id"))
         both = edges.union(edges.select("b", "a"))
-        step = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("to")).checkpoint()
+        step = (both.groupBy(F.col("a").alias("node")).agg(F.min(ranked("b")).alias("near"))
+                .select("node", F.least(ranked("node"), "near")["id"].alias("to")).checkpoint())
         if first:
-            found, first = step.withColumnRenamed("to", "component"), False
+            found, first = step.withColumnRenamed("to", "root"), False
         else:
-            found = (found.join(step.withColumnRenamed("node", "component"), "component", "left")
-                     .select("node", F.coalesce("to", "component").alias("component")))
+            found = (found.join(step.withColumnRenamed("node", "root"), "root", "left")
+                     .select("node", F.coalesce("to", "root").alias("root")))
         found = found.checkpoint()
         edges = (edges.join(step.select(F.col("node").alias("a"), F.col("to").alias("a2")), "a")
                  .join(step.select(F.col("node").alias("b"), F.col("to").alias("b2")), "b")
                  .where("a2 <> b2").select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b"))
                  .distinct().checkpoint())
-    return found
+    smallest = found.groupBy("root").agg(F.min("node").alias("component"))
+    return found.join(smallest, "root").select("node", "component")
