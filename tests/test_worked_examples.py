@@ -45,8 +45,8 @@ def test_member_purchases_around_the_joining_day(spark):
                                   SCHEMAS["diner_sales"])
     menu = spark.createDataFrame([(1, "ramen", 12), (2, "curry", 15)], SCHEMAS["menu"])
     members = spark.createDataFrame([("a", day(5))], SCHEMAS["members"])
-    assert ["ramen" in r for r in loyalty.first_member_purchase(sales, menu, members).collect()] == [True]
-    assert ["curry" in r for r in loyalty.last_premember_purchase(sales, menu, members).collect()] == [True]
+    assert [r.first_item_purchased for r in loyalty.first_member_purchase(sales, menu, members).collect()] == ["ramen"]
+    assert [r.last_item_purchased for r in loyalty.last_premember_purchase(sales, menu, members).collect()] == ["curry"]
     ranks = {(r.customer_id, r.order_date.day): r.ranking for r in loyalty.member_purchase_rows(sales, menu, members).collect()}
     assert ranks == {("a", 1): None, ("a", 3): None, ("a", 5): 1, ("a", 7): 2, ("b", 1): None}
 
