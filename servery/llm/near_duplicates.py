@@ -13,7 +13,8 @@ which in a group of edited copies is the text they were made from. Members
 that this leaves outside the centre's component are centres in turn: in small
 buckets all of them, in large ones one by one for as long as that finds new
 links.
-Every candidate pair is confirmed on the full shingle sets.
+Sketches of the signatures rule out most false candidates before any text
+moves; every other pair is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -31,7 +32,10 @@ from servery.llm.text import WordHashes, mixed, shingle_hashes, spaced_words
 from servery.sources.sinks import checkpoint_root
 from servery.sources.tables import table_path
 
-SIGNATURE = "shingles long, digest string, bands array<long>"
+SIGNATURE = "shingles long, digest string, bands array<long>, sketch binary"
+
+# Node ids of eight bytes that one broadcast may hold.
+BROADCAST_NODES = 1_000_000
 
 
 def shingle_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
@@ -43,18 +47,19 @@ def shingle_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
 
 
 class Signatures:
-    """One-permutation signatures of shingle sets, cut into band keys."""
+    """One-permutation signatures of shingle sets: band keys, and a sketch of one byte for each bin."""
 
     def __init__(self, bands: int, rows: int, tries: int = 4096):
         self.bands, self.bins = bands, bands * rows
         self.edges = np.arange(self.bins, dtype=np.uint64) * np.uint64(2**64 // self.bins)
         self.probes = np.random.default_rng(1).integers(0, self.bins, (tries, self.bins))
 
-    def of(self, shingles: np.ndarray) -> np.ndarray:
+    def of(self, shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
         first = np.searchsorted(shingles, self.edges)
         last = np.append(first[1:], len(shingles))
         full = first < last
         values = shingles[np.minimum(first, len(shingles) - 1)]
+        sketch = np.where(full, values % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8).tobytes()
         empty = np.flatnonzero(~full)
         for start in range(0, len(self.probes), 64):
             if not len(empty):
@@ -67,7 +72,7 @@ class Signatures:
         keys = np.arange(self.bands, dtype=np.uint64)
         for column in values.reshape(self.bands, -1).T:
             keys = mixed(keys) + column
-        return mixed(keys).view(np.int64)
+        return mixed(keys).view(np.int64), sketch
 
 
 def document_signatures(words: int, bands: int, rows: int):
@@ -78,13 +83,31 @@ def document_signatures(words: int, bands: int, rows: int):
             out = []
             for text in batch:
                 found = shingle_set(text, words, hashes)
-                out.append((len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), signatures.of(found))
-                           if len(found) else (0, None, []))
-            yield pd.DataFrame(out, columns=["shingles", "digest", "bands"])
+                out.append((len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), *signatures.of(found))
+                           if len(found) else (0, None, [], None))
+            yield pd.DataFrame(out, columns=["shingles", "digest", "bands", "sketch"])
 
     return sign
 
 
+def likely_similar(bins: int, percent: int):
+    """Whether two sketches can be those of sets that share `percent` of their shingles.
+
+    The share of equal bins among those that either set fills estimates the
+    similarity; only pairs more than six standard errors below `percent` fail.
+    """
+    share = percent / 100
+    least = share - 6 * (share * (1 - share) / bins) ** 0.5
+
+    @F.pandas_udf("boolean")
+    def likely(lefts: pd.Series, rights: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, bins) for side in (lefts, rights))
+        equal = ((a == b) & (a > 0)).sum(axis=1)
+        return pd.Series(equal >= least * ((a > 0) | (b > 0)).sum(axis=1))
+
+    return likely
+
+
 def similar_texts(words: int, percent: int):
     """Whether two texts share `percent` of their shingles, on the full sets."""
     @F.pandas_udf("boolean")
@@ -103,11 +126,17 @@ def similar_texts(words: int, percent: int):
     return similar
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts are similar."""
-    named = lambda side: texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}"))
+def both_ends(pairs: DataFrame, values: DataFrame, column: str, test) -> DataFrame:
+    """The pairs (a, b) for which `test` holds for the `column` of both nodes.
+
+    Only values of nodes in a pair are shuffled, if the list of those nodes is small enough to broadcast.
+    """
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+    if needed.count() <= BROADCAST_NODES:
+        values = values.join(F.broadcast(needed), "node", "left_semi")
+    named = lambda side: values.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
     return (pairs.join(named("b"), "b").join(named("a"), "a")
-            .where(similar_texts(words, percent)("text_a", "text_b")).select("a", "b"))
+            .where(test(f"{column}_a", f"{column}_b")).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -134,7 +163,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = (named.select("id", document_signatures(words, bands, rows)("text").alias("s"))
               .select("id", "s.*").checkpoint())
     nodes = (signed.where("digest is not null and id is not null")
-             .groupBy("digest").agg(F.min("id").alias("node"), F.first("bands").alias("bands")))
+             .groupBy("digest").agg(F.min("id").alias("node"), F.first("bands").alias("bands"),
+                                    F.first("sketch").alias("sketch")))
+    sketches = nodes.select("node", "sketch").checkpoint()
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = buckets.join(crowded, "bucket").checkpoint()
@@ -147,8 +178,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = named.withColumnRenamed("id", "node")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        edges = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        return confirmed(edges, texts, words, percent).checkpoint()
+        edges = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct().checkpoint()
+        likely = both_ends(edges, sketches, "sketch", likely_similar(bands * rows, percent)).checkpoint()
+        return both_ends(likely, texts, "text", similar_texts(words, percent)).checkpoint()
 
     def component(joined: DataFrame, node: str, name: str) -> DataFrame:
         return joined.select(F.col("node").alias(node), F.col("component").alias(name))
