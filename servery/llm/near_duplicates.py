@@ -13,7 +13,7 @@ which in a group of edited copies is the text they were made from. Members
 that this leaves outside the centre's component are centres in turn: in small
 buckets all of them, in large ones one by one for as long as that finds new
 links.
-Sketches of the signatures rule out most false candidates before any text
+Small sketches of the sets rule out most false candidates before any text
 moves; every other pair is confirmed on the full shingle sets.
 """
 
@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from servery.llm.components import connected_components
+from servery.llm.components import connected_components, stored
 from servery.llm.text import WordHashes, mixed, shingle_hashes, spaced_words
 from servery.sources.sinks import checkpoint_root
 from servery.sources.tables import table_path
@@ -37,6 +37,8 @@ SIGNATURE = "shingles long, digest string, bands array<long>, sketch binary"
 # Node ids of eight bytes that one broadcast may hold.
 BROADCAST_NODES = 1_000_000
 
+SKETCH_BITS = 2048
+
 
 def shingle_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles; a shorter text is one shingle, an empty one none."""
@@ -46,20 +48,25 @@ def shingle_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(shingle_hashes(hashes.of(found, len(found)), min(words, len(found))))
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """The size of the set, then bits that tell whether an odd number of shingles falls on each."""
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.uint64(len(shingles)).tobytes() + np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 class Signatures:
-    """One-permutation signatures of shingle sets: band keys, and a sketch of one byte for each bin."""
+    """One-permutation signatures of shingle sets, cut into band keys."""
 
     def __init__(self, bands: int, rows: int, tries: int = 4096):
         self.bands, self.bins = bands, bands * rows
         self.edges = np.arange(self.bins, dtype=np.uint64) * np.uint64(2**64 // self.bins)
         self.probes = np.random.default_rng(1).integers(0, self.bins, (tries, self.bins))
 
-    def of(self, shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
+    def of(self, shingles: np.ndarray) -> np.ndarray:
         first = np.searchsorted(shingles, self.edges)
         last = np.append(first[1:], len(shingles))
         full = first < last
         values = shingles[np.minimum(first, len(shingles) - 1)]
-        sketch = np.where(full, values % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8).tobytes()
         empty = np.flatnonzero(~full)
         for start in range(0, len(self.probes), 64):
             if not len(empty):
@@ -72,7 +79,7 @@ class Signatures:
         keys = np.arange(self.bands, dtype=np.uint64)
         for column in values.reshape(self.bands, -1).T:
             keys = mixed(keys) + column
-        return mixed(keys).view(np.int64), sketch
+        return mixed(keys).view(np.int64)
 
 
 def document_signatures(words: int, bands: int, rows: int):
@@ -83,29 +90,27 @@ def document_signatures(words: int, bands: int, rows: int):
             out = []
             for text in batch:
                 found = shingle_set(text, words, hashes)
-                out.append((len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), *signatures.of(found))
+                out.append((len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), signatures.of(found),
+                            parity_sketch(found))
                            if len(found) else (0, None, [], None))
             yield pd.DataFrame(out, columns=["shingles", "digest", "bands", "sketch"])
 
     return sign
 
 
-def likely_similar(bins: int, percent: int):
-    """Whether two sketches can be those of sets that share `percent` of their shingles.
+def possibly_similar(percent: int):
+    """Whether two parity sketches allow their sets to share `percent` of the shingles.
 
-    The share of equal bins among those that either set fills estimates the
-    similarity; only pairs more than six standard errors below `percent` fail.
+    Sets differ in at least as many shingles as their sketches do in bits, so
+    no similar pair is ever ruled out.
     """
-    share = percent / 100
-    least = share - 6 * (share * (1 - share) / bins) ** 0.5
-
     @F.pandas_udf("boolean")
-    def likely(lefts: pd.Series, rights: pd.Series) -> pd.Series:
-        a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, bins) for side in (lefts, rights))
-        equal = ((a == b) & (a > 0)).sum(axis=1)
-        return pd.Series(equal >= least * ((a > 0) | (b > 0)).sum(axis=1))
+    def possible(lefts: pd.Series, rights: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(side), np.uint64).reshape(-1, 1 + SKETCH_BITS // 64) for side in (lefts, rights))
+        differing = np.bitwise_count(a[:, 1:] ^ b[:, 1:]).sum(axis=1, dtype=np.int64)
+        return pd.Series((100 + percent) * differing <= (100 - percent) * (a[:, 0] + b[:, 0]).astype(np.int64))
 
-    return likely
+    return possible
 
 
 def similar_texts(words: int, percent: int):
@@ -127,18 +132,18 @@ def similar_texts(words: int, percent: int):
 
 
 def both_ends(pairs: DataFrame, values: DataFrame, column: str, test) -> DataFrame:
-    """The pairs (a, b) for which `test` holds for the `column` of both nodes.
-
-    Only values of nodes in a pair are shuffled, if the list of those nodes is small enough to broadcast.
-    """
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
-    if needed.count() <= BROADCAST_NODES:
-        values = values.join(F.broadcast(needed), "node", "left_semi")
+    """The pairs (a, b) for which `test` holds for the `column` of both nodes."""
     named = lambda side: values.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
     return (pairs.join(named("b"), "b").join(named("a"), "a")
             .where(test(f"{column}_a", f"{column}_b")).select("a", "b"))
 
 
+def only_paired(values: DataFrame, pairs: DataFrame) -> DataFrame:
+    """`values` of nodes in a pair, or all if the list of those nodes is too long to broadcast."""
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    return values.join(F.broadcast(paired), "node", "left_semi") if paired.count() <= BROADCAST_NODES else values
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     percent: int = 80, bands: int = 40, rows: int = 6, small: int = 32) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of `docs`.
@@ -178,9 +183,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = named.withColumnRenamed("id", "node")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        edges = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct().checkpoint()
-        likely = both_ends(edges, sketches, "sketch", likely_similar(bands * rows, percent)).checkpoint()
-        return both_ends(likely, texts, "text", similar_texts(words, percent)).checkpoint()
+        edges = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        possible = stored(both_ends(edges, sketches, "sketch", possibly_similar(percent)))
+        return stored(both_ends(possible, only_paired(texts, possible), "text", similar_texts(words, percent)))
 
     def component(joined: DataFrame, node: str, name: str) -> DataFrame:
         return joined.select(F.col("node").alias(node), F.col("component").alias(name))
