@@ -10,9 +10,10 @@ that share a band fall into one bucket.
 A bucket of n documents would hold n * n / 2 pairs. Instead its members are
 joined to one centre: the member that shares the most buckets with others,
 which in a group of edited copies is the text they were made from. Members
-that this leaves outside the centre's component are centres in turn: in small
-buckets all of them, in large ones one by one for as long as that finds new
-links.
+that this leaves outside the centre's component are compared with every other member
+in small buckets. In large ones, such as those of texts made from one template,
+they meet through their rarest shingles: two similar sets must share one of
+those, and texts that have only the template in common do not.
 Small sketches of the sets rule out most false candidates before any text
 moves; every other pair is confirmed on the full shingle sets.
 """
@@ -131,6 +132,38 @@ def similar_texts(words: int, percent: int):
     return similar
 
 
+def shingle_lists(words: int):
+    """The distinct shingles of each text."""
+    @F.pandas_udf("array<long>")
+    def listed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hashes = WordHashes()
+        for batch in texts:
+            yield pd.Series([shingle_set(text, words, hashes).view(np.int64) for text in batch])
+
+    return listed
+
+
+def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (node, hub) from different groups of `sets` (node, group, shingles) that may share `percent` of them.
+
+    Every set is put in one order, from the rarest shingle to the commonest.
+    The first shingle that two sets share bounds how many they can share in
+    all, so a similar pair has one near the start of both; none is left out.
+    """
+    single = sets.select("node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")).checkpoint()
+    held = single.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    own = Window.partitionBy("node")
+    # Shingles of a single set come first and meet nothing, so only their number counts.
+    place = F.row_number().over(own.orderBy("holders", "shingle")) + F.col("size") - F.count("*").over(own)
+    early = (single.join(held, "shingle").withColumn("left", F.col("size") - place + 1)
+             .where(100 * F.col("left") >= percent * F.col("size")).select("node", "group", "size", "shingle", "left").checkpoint())
+    other = early.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "group", "size", "left")])
+    enough = (100 + percent) * F.least("left", "other_left") >= percent * (F.col("size") + F.col("other_size"))
+    return (early.join(other, (early["shingle"] == other["shingle"]) & (F.col("node") < F.col("other_node"))
+                       & (F.col("group") != F.col("other_group")) & enough)
+            .select("node", F.col("other_node").alias("hub")).distinct())
+
+
 def both_ends(pairs: DataFrame, values: DataFrame, column: str, test) -> DataFrame:
     """The pairs (a, b) for which `test` holds for the `column` of both nodes."""
     named = lambda side: values.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}"))
@@ -153,10 +186,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id reachable over links, and kept marks that one document. With the default
     bands a pair at 80 percent is missed with a chance of about one in 200,000.
 
-    In buckets of more than `small` texts, those the first centre does not
-    reach are tried as further centres, one per bucket and pass, until a pass
-    finds no link. Two such texts that are alike, but are a centre in none of
-    their common buckets, can stay apart.
+    Texts that the centre of a bucket does not reach are compared with all of
+    it in buckets of up to `small` texts, and with those that share a rare
+    shingle in larger ones. Neither way loses a link.
 
     Texts with equal sets are one node, so any number of exact copies costs
     nothing beyond their own rows. Null and empty texts have no shingles and
@@ -200,19 +232,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = linked(nearest)
     links = links.union(linked(apart(stars.select("node", "hub"), connected_components(links))))
 
-    # Members outside their hub's component become centres themselves, in large buckets one at a time.
-    done = 0
-    while True:
-        joined = connected_components(links)
-        outside = apart(stars.select("bucket", "node", "hub"), joined).select("bucket", F.col("node").alias("hub"))
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("hub", "bucket")))
-        chosen = (outside.join(crowded, "bucket").withColumn("turn", turn)
-                  .where((F.col("turn") == done + 1) | (F.lit(done == 0) & (F.col("size") <= small))))
-        more = linked(apart(members.select("bucket", "node").join(chosen.select("bucket", "hub"), "bucket")
-                            .where("node <> hub"), joined))
-        if not more.count():
-            break
-        links, done = links.union(more), done + 1
+    # A link still missing has an end outside the component of the centre of each bucket it is in.
+    joined = connected_components(links)
+    outside = stored(apart(stars.select("bucket", "node", "hub"), joined).select("bucket", "node").join(crowded, "bucket"))
+    few = outside.where(F.col("size") <= small).select("bucket", F.col("node").alias("hub"))
+    pairs = apart(members.select("bucket", "node").join(few, "bucket").where("node <> hub").select("node", "hub").distinct(), joined)
+    many = outside.where(F.col("size") > small).select("bucket").distinct()
+    family = stored(members.join(many, "bucket", "left_semi").select("node").distinct()
+                    .join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("group")))
+    if not family.isEmpty():
+        sets = texts.join(family, "node").select("node", "group", shingle_lists(words)("text").alias("shingles"))
+        pairs = pairs.union(rare_shingle_pairs(sets, percent))
+    joined = connected_components(links.union(linked(pairs)))
 
     grouped = (nodes.select("digest", "node").join(joined, "node", "left")
                .select("digest", F.coalesce("component", "node").alias("component_id")))

@@ -66,20 +66,42 @@ def test_components_of_a_path_a_star_and_a_loop(spark):
     assert got == {k: v for k, v in want.items() if k != 95}
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts, empty):
+def near_duplicate_groups(texts):
+    """Shingle sets and components of `texts`, from a comparison of all pairs."""
     sets = {}
     for i, text in texts:
         words = (text or "").encode().lower().split()
         sets[i] = set(zip(words, words[1:], strict=False)) or ({tuple(words)} if words else set())
     links = [(a, b) for a, b in itertools.combinations(sets, 2)
              if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-    want = smallest_reachable(sets, links)
+    return sets, smallest_reachable(sets, links)
+
+
+def test_near_duplicates_equal_all_pairs(docs, texts, empty):
+    sets, want = near_duplicate_groups(texts)
     got = near_duplicates.near_duplicates(docs, words=2).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
         i: (len(sets[i]), c, i == c) for i, c in want.items()}
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_similar_pairs_are_found_in_a_large_family_of_one_template(spark):
+    rng = random.Random(11)
+    form = prose(rng, 600).split()
+
+    def filled(choices):
+        return " ".join(f"{w}{choices[k // 4]}" if k % 4 == 0 else w for k, w in enumerate(form))
+
+    answers = [[rng.randrange(2) for _ in range(150)] for _ in range(300)]
+    copies = [[1 - a[0], *a[1:]] for a in answers[:8]]
+    texts = list(enumerate(map(filled, answers + copies)))
+    _, want = near_duplicate_groups(texts)
+    assert len(set(want.values())) == 300
+    # With one band and every bucket counted as large, a small family is like one of many thousands.
+    got = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words=2, bands=1, rows=2, small=1)
+    assert {r.doc_id: r.component_id for r in got.collect()} == want
+
+
 def test_repeated_lines_stay_in_the_largest_document_only(docs, texts, empty):
     key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\v\f\r"))
     holders = defaultdict(set)
