@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from servery.llm.decontamination import decontaminate
 from servery.llm.line_dedup import drop_repeated_lines
 from servery.llm.mixing import mix_sources
-from servery.llm.near_duplicates import near_duplicates
+from servery.llm.near_duplicates import without_near_duplicates
 from servery.llm.quality_model import score_quality
 from servery.sources.sinks import checkpoint_root
 from servery.sources.tables import table_path
@@ -40,8 +40,7 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return without_near_duplicates(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

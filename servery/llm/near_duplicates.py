@@ -171,38 +171,21 @@ def both_ends(pairs: DataFrame, values: DataFrame, column: str, test) -> DataFra
             .where(test(f"{column}_a", f"{column}_b")).select("a", "b"))
 
 
-def only_paired(values: DataFrame, pairs: DataFrame) -> DataFrame:
-    """`values` of nodes in a pair, or all if the list of those nodes is too long to broadcast."""
-    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    return values.join(F.broadcast(paired), "node", "left_semi") if paired.count() <= BROADCAST_NODES else values
-
-
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                    percent: int = 80, bands: int = 40, rows: int = 6, small: int = 32) -> DataFrame:
-    """(id, n_shingles, component_id, kept) for every row of `docs`.
-
-    Documents are linked when the shared part of their sets of `words`-word
-    shingles is at least `percent` of the union; component_id is the smallest
-    id reachable over links, and kept marks that one document. With the default
-    bands a pair at 80 percent is missed with a chance of about one in 200,000.
-
-    Texts that the centre of a bucket does not reach are compared with all of
-    it in buckets of up to `small` texts, and with those that share a rare
-    shingle in larger ones. Neither way loses a link.
-
-    Texts with equal sets are one node, so any number of exact copies costs
-    nothing beyond their own rows. Null and empty texts have no shingles and
-    stay alone. Rows that repeat an id all appear; a null id is its own
-    component of null and kept. Other columns are ignored.
-    """
+def judged_rows(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int, bands: int, rows: int,
+                small: int) -> DataFrame:
+    """(id, check, shingles, component_id, kept) for every row of `docs`; check is a hash of the text."""
     checkpoint_root(docs.sparkSession)
-    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = (named.select("id", document_signatures(words, bands, rows)("text").alias("s"))
-              .select("id", "s.*").checkpoint())
-    nodes = (signed.where("digest is not null and id is not null")
-             .groupBy("digest").agg(F.min("id").alias("node"), F.first("bands").alias("bands"),
-                                    F.first("sketch").alias("sketch")))
-    sketches = nodes.select("node", "sketch").checkpoint()
+    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                        F.xxhash64(text_col).alias("check"))
+    signed = (named.select("id", "check", F.monotonically_increasing_id().alias("row"), document_signatures(words, bands, rows)("text").alias("s"))
+              .select("id", "check", "row", "s.*").checkpoint())
+    # Of equal texts, the row with the smallest id stands for all; ids may be null or repeat, row numbers do not.
+    best = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "check")
+    nodes = (signed.where("digest is not null").groupBy("digest")
+             .agg(F.min(best).alias("best"), F.first("bands").alias("bands"),
+                                    F.first("sketch").alias("sketch"))
+             .withColumn("node", F.col("best.row")))
+    names = nodes.select("node", "digest", "best", "sketch").checkpoint()
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = buckets.join(crowded, "bucket").checkpoint()
@@ -212,12 +195,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hubs = (members.groupBy("bucket").agg(F.max(F.struct("reach", (-F.col("node")).alias("n"))).alias("top"))
             .select("bucket", (-F.col("top.n")).alias("hub"), F.col("top.reach").alias("hub_reach")))
     stars = members.join(hubs, "bucket").where("node <> hub").select("bucket", "node", "hub", "hub_reach").checkpoint()
-    texts = named.withColumnRenamed("id", "node")
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        """(node, text) of the given nodes; their list is broadcast if it is short enough."""
+        some = stored(some)
+        homes = names.join(some, "node", "left_semi").select("node", F.col("best.id").alias("home"), F.col("best.check").alias("same"))
+        homes = F.broadcast(homes) if some.count() <= BROADCAST_NODES else homes
+        return (named.join(homes, F.col("id").eqNullSafe(F.col("home")) & (F.col("check") == F.col("same")))
+                .groupBy("node").agg(F.first("text").alias("text")))
 
     def linked(pairs: DataFrame) -> DataFrame:
         edges = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        possible = stored(both_ends(edges, sketches, "sketch", possibly_similar(percent)))
-        return stored(both_ends(possible, only_paired(texts, possible), "text", similar_texts(words, percent)))
+        possible = stored(both_ends(edges, names, "sketch", possibly_similar(percent)))
+        paired = possible.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        return stored(both_ends(possible, texts_of(paired), "text", similar_texts(words, percent)))
 
     def component(joined: DataFrame, node: str, name: str) -> DataFrame:
         return joined.select(F.col("node").alias(node), F.col("component").alias(name))
@@ -241,16 +232,55 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     family = stored(members.join(many, "bucket", "left_semi").select("node").distinct()
                     .join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("group")))
     if not family.isEmpty():
-        sets = texts.join(family, "node").select("node", "group", shingle_lists(words)("text").alias("shingles"))
+        sets = texts_of(family.select("node")).join(family, "node").select("node", "group", shingle_lists(words)("text").alias("shingles"))
         pairs = pairs.union(rare_shingle_pairs(sets, percent))
     joined = connected_components(links.union(linked(pairs)))
 
-    grouped = (nodes.select("digest", "node").join(joined, "node", "left")
-               .select("digest", F.coalesce("component", "node").alias("component_id")))
-    return (signed.join(grouped, "digest", "left")
-            .select(F.col("id").alias(id_col), F.col("shingles").alias("n_shingles"),
-                    F.coalesce("component_id", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
+    grouped = names.join(joined, "node", "left").select("digest", "best", F.coalesce("component", "node").alias("group"))
+    tops = grouped.groupBy("group").agg(F.min("best").alias("top"))
+    return (signed.join(grouped.join(tops, "group").select("digest", "top"), "digest", "left")
+            .select("id", "check", "shingles", F.when(F.col("top").isNull(), F.col("id")).otherwise(F.col("top.id")).alias("component_id"),
+                    F.coalesce(F.col("row") == F.col("top.row"), F.lit(True)).alias("kept")))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                    percent: int = 80, bands: int = 40, rows: int = 6, small: int = 32) -> DataFrame:
+    """(id, n_shingles, component_id, kept) for every row of `docs`.
+
+    Documents are linked when the shared part of their sets of `words`-word
+    shingles is at least `percent` of the union; component_id is the smallest
+    id reachable over links, and kept marks one row, with that id. With the default
+    bands a pair at 80 percent is missed with a chance of about one in 200,000.
+
+    Texts that the centre of a bucket does not reach are compared with all of
+    it in buckets of up to `small` texts, and with those that share a rare
+    shingle in larger ones. Neither way loses a link.
+
+    Texts with equal sets are one node, so any number of exact copies costs
+    nothing beyond their own rows. Null and empty texts have no shingles and
+    stay alone and are kept. Rows are judged by their text alone: those that
+    repeat an id all appear, and one with a null id is kept if its component has
+    no other id. Other columns are ignored.
+    """
+    judged = judged_rows(docs, id_col, text_col, words, percent, bands, rows, small)
+    return judged.select(F.col("id").alias(id_col), F.col("shingles").alias("n_shingles"), "component_id", "kept")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                            percent: int = 80, bands: int = 40, rows: int = 6, small: int = 32) -> DataFrame:
+    """The rows of `docs` that `near_duplicates` keeps, one per group, also where ids are null or repeat."""
+    judged = judged_rows(docs, id_col, text_col, words, percent, bands, rows, small)
+    kept = (judged.groupBy(F.col("id").alias("_id"), F.col("check").alias("_same"))
+            .agg(F.bool_or("kept").alias("kept"), ((F.count("*") > 1) & (F.max("shingles") > 0)).alias("repeated"))
+            .where("kept").checkpoint())
+    marked = docs.withColumn("_check", F.xxhash64(text_col))
+
+    def chosen(keys: DataFrame) -> DataFrame:
+        return marked.join(keys, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_check") == F.col("_same")), "left_semi")
+
+    # Rows equal in id and text can only be told apart by taking one; few rows need that.
+    once = chosen(kept.where("repeated")).dropDuplicates([id_col, "_check"])
+    return chosen(kept.where("not repeated")).unionByName(once).select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -265,6 +265,17 @@ def test_passages_shared_by_documents_are_found(spark, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_near_duplicate_stage_with_null_and_repeated_ids(spark):
+    rng = random.Random(12)
+    a, b, c, d, e = (prose(rng, 80) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, c), (1, d + " end"), (0, d), (2, e), (None, e), (3, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA)
+    left = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert left.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(
+        [(None, a), (None, b), (1, c), (0, d), (2, e), (3, None), (None, "")])
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, "nothing like it")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
