@@ -265,6 +265,17 @@ def test_passages_shared_by_documents_are_found(spark, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_are_found_when_earlier_documents_hold_their_sentences(spark):
+    rng = random.Random(9)
+    rows = []
+    for k in range(0, 4000, 100):
+        sentences = [prose(rng, 15).replace("\n", " ") for _ in range(4)]
+        rows += [(k + i, f"{prose(rng, 40)} {t} {prose(rng, 40)}") for i, t in enumerate(sentences)]
+        rows += [(k + i, f"{prose(rng, 40)} {' '.join(sentences)} {prose(rng, 40)}") for i in (10, 20)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(k + 20, k + 10) for k in range(0, 4000, 100)}
+
+
 def test_near_duplicate_stage_with_null_and_repeated_ids(spark):
     rng = random.Random(12)
     a, b, c, d, e = (prose(rng, 80) for _ in range(5))
