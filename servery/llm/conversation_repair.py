@@ -118,7 +118,7 @@ def parsed_spans(spans: pd.Series) -> pd.Series:
 def joined_spans(spans: pd.Series) -> pd.Series:
     out = []
     for parts in spans:
-        level = [{c["stretch"]: (c["cost"], c["audit"]) for c in part} for part in parts]
+        level = [{c["stretch"]: (c["cost"], c["audit"]) for c in part["cells"]} for part in parts]
         while len(level) > 1:
             pairs = [closed(joined(a, b)) for a, b in zip(level[::2], level[1::2], strict=False)]
             level = pairs + level[len(pairs) * 2:]
@@ -181,7 +181,7 @@ def repair_plan(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn
 
     cells = spans.select("id", "span", "cells")
     while not cells.where("span > 0").isEmpty():
-        parts = F.transform(F.array_sort(F.collect_list(F.struct("span", "cells"))), lambda s: s["cells"])
+        parts = F.array_sort(F.collect_list(F.struct("span", "cells")))
         cells = (cells.groupBy("id", F.expr(f"span div {FAN}").alias("span")).agg(parts.alias("parts"))
                  .select("id", "span", joined_spans("parts").alias("cells")).checkpoint())
     fits = F.filter("cells", lambda c: c["stretch"].isin(*WHOLE))

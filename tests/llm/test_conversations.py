@@ -24,6 +24,8 @@ def made_up_chats():
     rows += [(70, 1, "user", "Same."), (70, 1, "user", "Same."), (70, 1, "assistant", "Tie."), (None, 0, "user", "Nobody?"), (None, None, None, None)]
     rows += [(80, 0, "user", "long text. " * 100_000), (80, 1, "assistant", "Short.")]
     rows += [(90, t // 2, rng.choice(roles), rng.choice(texts) if t % 3 else f"Line {t}.") for t in range(700)]
+    # Only the last part of this one has anything but deleted turns, and it alone a system turn.
+    rows += [(91, t, "system" if t == 520 else "user", f"Line {t}." if t > 515 else "") for t in range(530)]
     return rows
 
 
