@@ -59,44 +59,42 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
     values. The depth is only used to choose which nodes of a chain go first.
     """
     checkpoint_root(tree.sparkSession)
-    total = lambda alias="": [F.sum(v).alias(v + alias) for v in values]
-    alive = tree.select("node", "parent", "depth", *values)
-    raked, taken, turn = [], [], 0
+    totals = [F.sum(v).alias(f"{v}_") for v in values]
+    grown = [(F.col(v) + F.coalesce(f"{v}_", F.lit(0))).alias(v) for v in values]
+    kids = tree.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("kids"))
+    # Neighbours in a chain differ in the last bit of `place`, and after every other one
+    # went, in the next. It is moved round by one bit a time, so all rounds run the same code.
+    place = F.col("depth").cast("long").bitwiseAND(0xFFFF)
+    alive = (tree.select("node", "parent", place.alias("place"), *values).join(kids, "node", "left").fillna(0, "kids")
+             .select("node", "parent", "place", "kids", *values).checkpoint())
+    raked, taken = [], []
     while True:
         # A leaf's total is final, and its parent takes it over.
-        kids = alive.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("kids"))
-        alive = stored(alive.join(kids, "node", "left"))
-        leaves = alive.where("kids is null")
+        leaves = alive.where("kids = 0")
         raked.append(leaves.select("node", *values))
-        handed = leaves.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("gone"), *total("_"))
-        inner = alive.where("kids is not null").join(handed, "node", "left").select(
-            "node", "parent", "depth", (F.col("kids") - F.coalesce("gone", F.lit(0))).alias("kids"),
-            *[(F.col(v) + F.coalesce(f"{v}_", F.lit(0))).alias(v) for v in values])
-        inner = stored(inner)
+        handed = leaves.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("gone"), *totals)
+        inner = alive.where("kids > 0").join(handed, "node", "left").select(
+            "node", "parent", "place", (F.col("kids") - F.coalesce("gone", F.lit(0))).alias("kids"), *grown).checkpoint()
         if inner.isEmpty():
             break
-        # Of a chain's nodes with one child, take out those with an even place in it, never two neighbours.
-        single = (F.col("kids") == 1) & F.col("parent").isNotNull()
-        even = F.shiftright("depth", turn % 16).bitwiseAND(1) == 0
-        fixed = inner.select(F.col("node").alias("parent"), (~single | ~even).alias("stays"))
-        out = stored(inner.where(single & even).join(fixed, "parent").where("stays").select("node", "parent", *values))
-        up = out.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
-        below = inner.join(up, "parent", "left")
+        # Take out nodes with one child and an even place whose parent stays, so never two neighbours.
+        movable = (F.col("kids") == 1) & F.col("parent").isNotNull() & (F.col("place") % 2 == 0)
+        staying = inner.where(~movable).select(F.col("node").alias("parent"))
+        out = inner.where(movable).join(staying, "parent", "left_semi").select("node", "parent", *values).checkpoint()
+        below = inner.join(out.select(F.col("node").alias("parent"), F.col("parent").alias("above")), "parent", "left")
         taken.append(below.where("above is not null").select(F.col("parent").alias("node"), F.col("node").alias("child"))
                      .join(out.select("node", *values), "node"))
-        given = out.groupBy(F.col("parent").alias("node")).agg(*total("_"))
-        alive = (below.withColumn("parent", F.coalesce("above", "parent")).join(out.select("node"), "node", "left_anti")
-                 .join(given, "node", "left")
-                 .select("node", "parent", "depth", *[(F.col(v) + F.coalesce(f"{v}_", F.lit(0))).alias(v) for v in values]))
-        turn += 1
+        given = out.groupBy(F.col("parent").alias("node")).agg(*totals)
+        moved = F.shiftright("place", 1) + F.shiftleft(F.col("place") % 2, 15)
+        alive = (below.join(out.select("node"), "node", "left_anti").join(given, "node", "left")
+                 .select("node", F.coalesce("above", "parent").alias("parent"), moved.alias("place"), "kids", *grown).checkpoint())
 
     # Each table of this loop is no larger than the tree was when its round began.
     known = raked.pop()
     while taken:
         known = known.union(raked.pop())
-        own = taken.pop()
         child = known.select(F.col("node").alias("child"), *[F.col(v).alias(f"{v}_") for v in values])
-        known = stored(known.union(own.join(child, "child").select("node", *[(F.col(v) + F.col(f"{v}_")).alias(v) for v in values])))
+        known = stored(known.union(taken.pop().join(child, "child").select("node", *grown)))
     return known
 
 
