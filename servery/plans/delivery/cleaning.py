@@ -61,13 +61,14 @@ def line_extras(lines: DataFrame) -> DataFrame:
     return explode_list(lines, "extras", "extras_id", ["record_id"])
 
 
-def typed_delivery_rows(runner_orders: DataFrame, duration_rule: str = "first_two") -> DataFrame:
+def typed_delivery_rows(runner_orders: DataFrame, duration_rule: str = "first_two", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every courier row with typed columns and a `quarantine_reason`.
 
     The reason is NULL when all non-missing values converted; otherwise it
     names the values that did not. A duration is read from its first two
     characters (`duration_rule="first_two"`, so `125 min` gives 12), or from
-    all its leading digits (`duration_rule="digits"`, giving 125).
+    all its leading digits (`duration_rule="digits"`, giving 125). The columns
+    `keep` of the input come along.
     """
     if duration_rule not in ("first_two", "digits"):
         raise ValueError("duration_rule must be 'first_two' or 'digits'")
@@ -102,7 +103,7 @@ def typed_delivery_rows(runner_orders: DataFrame, duration_rule: str = "first_tw
     )
     return typed.select(
         *DELIVERY_COLUMNS,
-        "_pickup_text", "_distance_text", "_duration_text",
+        "_pickup_text", "_distance_text", "_duration_text", *keep,
         F.when(F.col("_bad_pickup") | F.col("_bad_distance") | F.col("_bad_duration"), reason)
         .alias("quarantine_reason"),
     )

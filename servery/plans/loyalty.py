@@ -180,6 +180,23 @@ def promo_points(sales: DataFrame, menu: DataFrame, members: DataFrame, promo_da
     )
 
 
+def points_statement(sales: DataFrame, menu: DataFrame, members: DataFrame, promo_days: int = 7,
+                     promo_rate: int = BONUS_RATE) -> DataFrame:
+    """Per member and month with a sale, the points earned and the balance at its end.
+
+    Sales from the join date to `promo_days` later earn `promo_rate`, all
+    others the normal rates. Balances add up monthly sums, so the busiest
+    member has one row per month in them.
+    """
+    s = menu_sale_counts(sales, menu).join(member_join_dates(members), "customer_id")
+    promoted = F.col("order_date").between(F.col("join_date"), F.date_add("join_date", promo_days))
+    points = F.col("price") * F.col("n") * F.when(promoted, promo_rate).otherwise(points_rate())
+    monthly = s.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.sum(points).cast("bigint").alias("points_earned"))
+    so_far = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumn("points_balance", F.sum("points_earned").over(so_far))
+
+
 def loyalty_monthly_members(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Per month: new members, and menu sales and spend split by member status at the sale.
 
@@ -319,6 +336,11 @@ def run_promo_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return promo_points(t.diner_sales, t.menu, t.members)
 
 
+def run_points_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return points_statement(t.diner_sales, t.menu, t.members)
+
+
 def run_loyalty_monthly_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return loyalty_monthly_members(t.diner_sales, t.menu, t.members)
@@ -449,3 +471,13 @@ SELECT a.customer_id, total_spent, total_days_visited, total_points, j.join_date
        CASE WHEN j.join_date IS NOT NULL THEN 'Y' ELSE 'N' END AS member
 FROM a LEFT JOIN j USING (customer_id)
 """
+
+POINTS_STATEMENT_SQL = """
+WITH j AS (SELECT customer_id, min(join_date) AS join_date FROM members GROUP BY 1),
+p AS (SELECT s.customer_id, CAST(date_trunc('month', s.order_date) AS DATE) AS month,
+             m.price * CASE WHEN s.order_date BETWEEN j.join_date AND j.join_date + 7 THEN 20
+                            WHEN lower(rtrim(m.product_name)) = 'sushi' THEN 20 ELSE 10 END AS points
+      FROM diner_sales s JOIN menu m ON s.product_id = m.product_id JOIN j ON s.customer_id = j.customer_id),
+e AS (SELECT customer_id, month, CAST(sum(points) AS BIGINT) AS points_earned FROM p GROUP BY 1, 2)
+SELECT *, CAST(sum(points_earned) OVER (PARTITION BY customer_id ORDER BY month) AS BIGINT) AS points_balance FROM e
+"""

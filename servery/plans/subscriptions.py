@@ -63,6 +63,34 @@ def customer_count(subs: DataFrame, alias: str = "customers") -> DataFrame:
     return subs.select("customer_id").distinct().agg(F.count(F.lit(1)).alias(alias))
 
 
+def plan_spells(subs: DataFrame, cut_off: dt.date | None = None) -> DataFrame:
+    """(customer_id, plan_id, start_date, end_date, open): unbroken stays on a plan up to `cut_off`.
+
+    Rows that repeat the plan in force continue its spell. A customer's last
+    spell is open and ends on `cut_off` (default: the latest start date).
+    """
+    last = subs.agg((F.lit(cut_off) if cut_off else F.max("start_date")).alias("cut_off"))
+    known = subs.join(F.broadcast(last), F.col("start_date") <= F.col("cut_off"))
+    w = history_window()
+    begins = known.withColumn("_before", F.lag("plan_id").over(w)).where("_before is null or _before <> plan_id")
+    ended = begins.withColumn("end_date", F.lead("start_date").over(w))
+    return ended.select("customer_id", "plan_id", "start_date", F.coalesce("end_date", "cut_off").alias("end_date"),
+                        F.col("end_date").isNull().alias("open"))
+
+
+def plan_tenure(subs: DataFrame, plans: DataFrame, cut_off: dt.date | None = None) -> DataFrame:
+    """Per plan, its spells, how many are open, and their mean and exact median days.
+
+    The median is taken over counts per number of days, which stay few however
+    many spells a plan has.
+    """
+    days = F.datediff("end_date", "start_date")
+    return plan_spells(subs, cut_off).groupBy("plan_id").agg(
+        F.count("*").alias("spells"), F.count_if("open").alias("open_spells"),
+        F.avg(days).alias("average_days"), F.median(days).alias("median_days"),
+    ).join(F.broadcast(plans), "plan_id").select("plan_id", "plan_name", "spells", "open_spells", "average_days", "median_days")
+
+
 def year_range(year: int):
     """Half-open date range of a year, written so Parquet can skip row groups."""
     start, end = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
@@ -336,6 +364,11 @@ def run_plan_mix_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_mix_projection(t.subscriptions, t.plans)
 
 
+def run_plan_tenure(spark: SparkSession, tables_dir: str, cut_off: dt.date | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return plan_tenure(t.subscriptions, t.plans, cut_off)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
@@ -476,3 +509,15 @@ def _projection_sql(steps: int = 12) -> str:
 
 
 PLAN_MIX_PROJECTION_SQL = _projection_sql()
+
+PLAN_TENURE_SQL = """
+WITH r AS (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions),
+b AS (SELECT * FROM (SELECT *, lag(plan_id) OVER w AS before FROM r WINDOW w AS (PARTITION BY customer_id ORDER BY start_date, plan_id))
+      WHERE before IS DISTINCT FROM plan_id),
+s AS (SELECT *, lead(start_date) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS next_start FROM b),
+d AS (SELECT plan_id, next_start IS NULL AS is_open,
+             coalesce(next_start, (SELECT max(start_date) FROM subscriptions)) - start_date AS days FROM s)
+SELECT d.plan_id, p.plan_name, count(*) AS spells, count(*) FILTER (WHERE is_open) AS open_spells,
+       avg(days) AS average_days, median(days) AS median_days
+FROM d JOIN plans p ON d.plan_id = p.plan_id GROUP BY 1, 2
+"""

@@ -25,6 +25,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("product_name", T.StringType()),
         T.StructField("price", T.IntegerType()),
     ]),
+    "menu_prices": T.StructType([
+        T.StructField("product_id", T.LongType()),
+        T.StructField("price", T.IntegerType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("valid_to", T.DateType()),
+    ]),
     "members": T.StructType([
         T.StructField("customer_id", T.StringType()),
         T.StructField("join_date", T.DateType()),
@@ -83,7 +89,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 # Tables whose row count does not grow with the data: a handful of menu,
 # recipe and plan rows. Only these are ever broadcast.
-FIXED_TABLES = frozenset({"menu", "pizza_names", "pizza_recipes", "pizza_toppings", "plans"})
+FIXED_TABLES = frozenset({"menu", "menu_prices", "pizza_names", "pizza_recipes", "pizza_toppings", "plans"})
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -113,6 +119,10 @@ class Tables:
     def menu(self) -> DataFrame:
         return self.read("menu")
 
+    @cached_property
+    def menu_prices(self) -> DataFrame:
+        return self.read("menu_prices")
+
     @cached_property
     def members(self) -> DataFrame:
         return self.read("members")
