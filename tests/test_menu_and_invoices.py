@@ -2,8 +2,10 @@
 
 import calendar
 import datetime as dt
+import functools
 import json
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -70,6 +72,7 @@ def test_move_to_annual_waits_and_may_lapse(spark):
     assert invoiced(spark, [*start, ("2020-02-11", 1)], "2020-03-10") == [("2020-01-10", 2, 20), ("2020-02-10", 3, 200), ("2020-02-11", 1, 10)]
 
 
+@functools.cache
 def later(day, months):
     """`day` so many months later, or the last day of a shorter month."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
@@ -85,7 +88,7 @@ def billed_day_by_day(rows, through):
     out, plan, since, waits, credit = [], None, None, False, False
     day = min(by_day)
     while day <= through:
-        pays = lambda: since is not None and day in {later(since, k) for k in range(0, 60, 12 if plan == 3 else 1)}
+        pays = lambda: since is not None and any(later(since, k) == day for k in range(0, 60, 12 if plan == 3 else 1))
         new = by_day.get(day)
         if new is not None:
             waits = False
@@ -153,7 +156,7 @@ def test_peak_load_of_touching_and_crossing_trips(spark):
 
 def test_failing_delivery_rows_are_kept_as_they_came(spark, scratch):
     report = {r.check_name: r.rows_failed for r in audit.run_delivery_data_audit(spark, data_dir("odd"), f"{scratch}/audit").collect()}
-    stored = spark.read.parquet(*[str(p) for p in __import__("pathlib").Path(scratch, "audit").glob("delivery_failures-*")]).collect()
+    stored = spark.read.parquet(*[str(p) for p in Path(scratch, "audit").glob("delivery_failures-*")]).collect()
     assert Counter(r.check_name for r in stored) == Counter({k: v for k, v in report.items() if v})
     raw = {(r.order_id, r.distance) for r in spark.read.parquet(table_path(data_dir("odd"), "runner_orders")).collect()}
     unreadable = [json.loads(r.row) for r in stored if r.check_name == "courier_row_unreadable"]
