@@ -40,14 +40,17 @@ def plain_words(text: str | None) -> list[bytes]:
 
 
 class WordHashes(dict):
-    """64-bit hash of each word, remembered while the table stays under a fixed size."""
+    """64-bit hash of each word; the first words met, which are mostly the common ones, are remembered.
 
-    LIMIT = 1_000_000
+    Every Python worker of an executor may hold a table, so it stays under about 7 MB.
+    """
+
+    LIMIT = 50_000
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(self) < self.LIMIT:
+            self[word] = value
         return value
 
     def of(self, words: Iterable[bytes], count: int) -> np.ndarray:
