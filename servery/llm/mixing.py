@@ -20,12 +20,16 @@ from servery.sources.tables import table_path
 
 
 def fair_order(blocks: Mapping[str, int], weights: Mapping[str, Fraction]) -> list[tuple[str, int, int]]:
-    """(source, block, phase) in the order to be read; a new phase starts when a source has no block left."""
+    """(source, block, phase) in the order to be read; a new phase starts when a source has no block left.
+
+    Sources of weight 0 wait until all others have run out, then share equally.
+    """
     left, done, order, phase = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), [], 0
     while left:
-        total = sum(weights[s] for s in left)
-        share = {s: weights[s] / total for s in left}
-        waiting = [(0, s, 0) for s in sorted(left)]
+        weighted = {s: weights[s] for s in left if weights[s]} or dict.fromkeys(left, Fraction(1))
+        total = sum(weighted.values())
+        share = {s: weight / total for s, weight in weighted.items()}
+        waiting = [(0, s, 0) for s in sorted(share)]
         ready: list[tuple[int, str, int]] = []
         slot, ended = 0, False
         while not ended:
@@ -50,11 +54,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id_
     """`docs` with `position`, `block` and `phase`: where each document comes in the mixture.
 
     `weights` gives the target share of each source in documents; sources
-    without one take part with the smallest weight given. Without `weights`
+    without one take part with the smallest weight above 0. Without `weights`
     they are the sources' sizes to the power 1 - `evenness`, which raises small
-    ones. Every row is placed exactly once. In phase 0 all sources take part,
-    so its documents hold the target shares; each later phase lacks a source
-    that has run out.
+    ones. Every row is placed exactly once; a source of weight 0 comes after all
+    others. In phase 0 all weighted sources take part, so its documents hold the
+    target shares; each later phase lacks a source that has run out.
 
     Positions are 0, 1, 2 ... without gaps. The order inside a source is by a
     hash of the id, ties by the id; repeated rows get positions of their own.
@@ -68,7 +72,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id_
     sized = {r.source: r["count"] for r in docs.groupBy(source.alias("source")).count().collect()}
     total = sum(sized.values())
     if weights:
-        least = min(weights.values())
+        if min(weights.values()) < 0:
+            raise ValueError("weights are 0 or more")
+        least = min((w for w in weights.values() if w), default=1)
         target = {s: Fraction(weights.get(s[1:], least)) for s in sized}
     else:
         target = {s: Fraction(n ** (1 - evenness)).limit_denominator(1000) for s, n in sized.items()}

@@ -148,8 +148,10 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     base_failed: fewer than `min_words` words, or more than `max_repeat_percent`
     of them in repeated runs. kept: base_failed is false and the squared robust
     distance is at most `far`. Groups are `group_cols`, null being a value like
-    any other; those of fewer than `min_group` documents are judged together,
-    and not at all if they stay fewer. Base failures take no part in the estimates.
+    any other; those of fewer than `min_group` documents are judged together, and
+    by the centre of all documents if they stay fewer. Base failures take no part
+    in the estimates. A table with fewer sound documents than two for each
+    statistic and two more has no centre, and keeps them all.
     Null texts have no words. Repeated rows are judged alike.
     """
     checkpoint_root(docs.sparkSession)
@@ -160,12 +162,19 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                          (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))).checkpoint())
     sound = stats.where("not base_failed")
     large = sound.groupBy("group").count().where(F.col("count") >= min_group).select("group", F.lit(True).alias("large"))
-    pooled = sound.join(large, "group", "left").withColumn("group", F.when(F.col("large"), F.col("group")).otherwise(0))
-    enough = pooled.groupBy("group").count().where(F.col("count") >= min_group).select("group")
-    judged = robust_distances(pooled.join(enough, "group").drop("large"))
+    pooled = (sound.join(large, "group", "left").withColumn("few", F.col("large").isNull()).drop("large")
+              .withColumn("group", F.when(F.col("few"), 0).otherwise(F.col("group"))))
+    left_over = pooled.where("few").limit(min_group).count()
+    if 0 < left_over < min_group:
+        # Too few for a centre of their own: measured among all sound documents instead.
+        everyone = robust_distances(pooled.withColumn("group", F.lit(0).cast("long"))).where("few")
+        judged = robust_distances(pooled.where("not few")).unionByName(everyone)
+    else:
+        judged = robust_distances(pooled)
+    enough = sound.limit(2 * (len(features()) + 1)).count() == 2 * (len(features()) + 1)
+    judged = judged.drop("few") if enough else sound.withColumn("d2", F.lit(0.0))
     shown = [F.col(c).cast("long") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    unjudged = (stats.where("base_failed").withColumn("d2", F.lit(None).cast("double"))
-                .unionByName(pooled.drop("large").join(enough, "group", "left_anti").withColumn("d2", F.lit(None).cast("double"))))
+    unjudged = stats.where("base_failed").withColumn("d2", F.lit(None).cast("double"))
     return (judged.unionByName(unjudged, allowMissingColumns=True)
             .select(F.col("id").alias(id_col), *shown, "base_failed", F.sqrt("d2").alias("distance"),
                     (~F.col("base_failed") & (F.coalesce("d2", F.lit(0.0)) <= far)).alias("kept")))

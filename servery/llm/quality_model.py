@@ -115,8 +115,9 @@ def score_quality(docs: DataFrame, text_col: str = "text", features: int = 512,
     """`docs` with `quality`, the chance from 0 to 1 that a text is good.
 
     The labellers vote on every document. The scorer is then fitted on about
-    `max_fit` documents picked by a hash of the text (all, if there are fewer)
-    and applied to every row. Null and blank texts score 0. An empty table
+    `max_fit` documents picked by a hash of their place in the table (all, if
+    there are fewer), so repeated texts count as often as they occur, and
+    applied to every row. Null and blank texts score 0. An empty table
     stays empty, and if all texts get one label, that label's chance is the
     score of all. A column named `quality` is replaced.
     """
@@ -138,8 +139,9 @@ def score_quality(docs: DataFrame, text_col: str = "text", features: int = 512,
         for texts in batches:
             yield pd.DataFrame({"good": [by_votes[tuple(votes(t))] for t in texts], "features": [table.of(t) for t in texts]})
 
-    share = min(1.0, max_fit / total)
-    picked = docs.where(F.pmod(F.xxhash64(text, F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
+    # A number from 0 to 2 ** 62 for each row: fine enough for a small share of any table.
+    drawn = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 2)
+    picked = docs.select(text).where(drawn <= min(total, max_fit) * 2 ** 62 // total)
     examples = picked.select(example.asNondeterministic()(text).alias("e")).select("e.good", array_to_vector("e.features").alias("features"))
     checkpoint_root(docs.sparkSession)
     examples = examples.checkpoint()  # the fit passes over them many times

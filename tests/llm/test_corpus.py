@@ -292,3 +292,28 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, docs, tmp_path):
     spark.createDataFrame([(1, "nothing like it")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     out = corpus_pipeline.run(spark, str(tmp_path))
     assert out.columns[:5] == docs.columns and 0 < out.count() < docs.count()
+
+
+def test_junk_in_a_small_table_is_found(spark):
+    # Made-up texts of many rare sources: none has enough documents for a centre of its own.
+    rng = random.Random(8)
+    rows = [(k, prose(rng, 150), "en", f"s{k % 9}", 0) for k in range(40)]
+    rows += [(100 + k, " ".join(rng.choice("#$%&|<>") * rng.randrange(3, 9) for _ in range(80)), "en", f"s{k}", 0) for k in range(5)]
+    kept = {r.doc_id for r in outliers.quality_rules(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+    assert not kept & set(range(100, 105)) and len(kept) >= 36
+
+
+def test_quality_of_many_equal_texts(spark):
+    docs = spark.range(20_000).selectExpr("id doc_id", "'The same text stands in every row of this table.' text", "1 quality")
+    scores = {round(r.quality, 6) for r in quality_model.score_quality(docs).select("quality").distinct().collect()}
+    assert len(scores) == 1 and 0 <= scores.pop() <= 1
+
+
+def test_sources_of_weight_zero_come_last(spark):
+    rows = [(k, "x", "en", "abc"[k % 3], 0) for k in range(300)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), {"a": 2, "b": 1, "c": 0}, min_block=5).collect()
+    assert sorted(r.position for r in mixed) == list(range(300))
+    assert max(r.position for r in mixed if r.source != "c") < min(r.position for r in mixed if r.source == "c")
+    assert len(mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), {"a": 0}).collect()) == 300
+    with pytest.raises(ValueError):
+        mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), {"a": -1})
