@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from servery.functions.text import is_missing_text
 from servery.operators.cleaning import clean_columns, explode_list, with_row_id
-from servery.sources.sinks import output_root, read_stored, write_table
+from servery.sources.sinks import read_stored, staging_root, write_table
 from servery.sources.tables import Tables
 
 LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
@@ -178,15 +178,15 @@ def stage_recipes(pizza_recipes: DataFrame, out_dir: str) -> DataFrame:
 
 
 def run_stage_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return stage_order_lines(Tables(spark, tables_dir).customer_orders, out_dir or output_root(spark))
+    return stage_order_lines(Tables(spark, tables_dir).customer_orders, out_dir or staging_root(spark, tables_dir))
 
 
 def run_stage_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return stage_deliveries(Tables(spark, tables_dir).runner_orders, out_dir or output_root(spark))
+    return stage_deliveries(Tables(spark, tables_dir).runner_orders, out_dir or staging_root(spark, tables_dir))
 
 
 def run_stage_recipes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return stage_recipes(Tables(spark, tables_dir).pizza_recipes, out_dir or output_root(spark))
+    return stage_recipes(Tables(spark, tables_dir).pizza_recipes, out_dir or staging_root(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------

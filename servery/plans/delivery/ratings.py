@@ -7,9 +7,9 @@ the larger comment, NULL lowest. The winner is a grouped maximum over
 loading batches in any order, or again, gives the same table.
 
 Each load keeps its typed rows in a rating log (one partition per batch, so
-reloading a batch replaces it) and merges them into the ratings table. The
-table is partitioned by order-id range; a load rewrites only the ranges its
-rows fall in, merging the rows already there with the new ones. Ratings are
+reloading a batch replaces it). The ratings table is partitioned by order-id
+range; a load works out only the ranges its rows fall in, from the log, and
+writes one file for each. Ratings are
 mostly for recent orders, so a load touches few ranges however large the
 table has grown. The log keeps the full history, so the table can always be
 rebuilt from it (`rebuild_ratings_table`).
@@ -30,6 +30,7 @@ MAX_COMMENT_CHARS = 160
 # Orders per partition of the ratings table.
 ORDER_RANGE_WIDTH = 1_000_000
 RANGED_SCHEMA = T.StructType([*SCHEMAS["runner_ratings"].fields, T.StructField("order_range", T.LongType())])
+LOG_SCHEMA = T.StructType([*SCHEMAS["runner_ratings"].fields, T.StructField("batch", T.StringType())])
 
 
 def typed_rating_rows(raw: DataFrame) -> DataFrame:
@@ -69,41 +70,41 @@ def load_runner_ratings(raw: DataFrame, table_dir: str, batch_id: str,
                         range_width: int = ORDER_RANGE_WIDTH) -> DataFrame:
     """Load one batch of ratings into the ratings table under `table_dir` and read it back.
 
-    Writes `rating_log/batch=<id>` and `rating_quarantine/batch=<id>`
-    (replacing an earlier load of the same batch), then merges the batch into
-    the order-id ranges of `runner_ratings` it touches.
+    Writes `rating_log/batch=<id>` and `rating_quarantine/batch=<id>`, replacing
+    an earlier load of the same batch. The order-id ranges that the batch
+    touches, now or in that earlier load, are then worked out again from the
+    log, so corrected and withdrawn ratings leave nothing behind.
     """
     spark = raw.sparkSession
-    rows = typed_rating_rows(raw).withColumn("batch", F.lit(batch_id))
-    log_path = f"{table_dir}/rating_log"
-    write_table(rows.where(F.col("quarantine_reason").isNull()).select(*RATING_COLUMNS, "batch"),
-                log_path, partition_by=["batch"])
-    write_table(rows.where(F.col("quarantine_reason").isNotNull()),
-                f"{table_dir}/rating_quarantine", partition_by=["batch"])
-    # The batch as stored in the log, so the merge reads it back instead of
-    # recomputing it from the input.
-    new = _with_range(read_stored(spark, log_path).where(F.col("batch") == batch_id).select(*RATING_COLUMNS),
-                      range_width)
-    table = f"{table_dir}/runner_ratings"
-    touched = new.select("order_range").distinct()
-    old = read_or_empty(spark, table, RANGED_SCHEMA).join(touched, "order_range", "left_semi")
-    merged = _with_range(current_ratings(old.select(*RATING_COLUMNS).unionByName(new.select(*RATING_COLUMNS))),
-                         range_width)
-    # The merge reads the partitions it replaces, so it is computed into the
-    # shared checkpoint folder before they are overwritten.
     checkpoint_root(spark)
-    write_table(merged.checkpoint(eager=True), table, partition_by=["order_range"])
-    return read_stored(spark, table).select(*RATING_COLUMNS)
+    log_path, table = f"{table_dir}/rating_log", f"{table_dir}/runner_ratings"
+    replaced = read_or_empty(spark, log_path, LOG_SCHEMA).where(F.col("batch") == batch_id)
+    before = _with_range(replaced, range_width).select("order_range").distinct().checkpoint()
+    rows = typed_rating_rows(raw)
+    # A batch may shrink to nothing, so its folders are replaced as a whole.
+    write_table(rows.where(F.col("quarantine_reason").isNull()).select(*RATING_COLUMNS), f"{log_path}/batch={batch_id}")
+    write_table(rows.where(F.col("quarantine_reason").isNotNull()), f"{table_dir}/rating_quarantine/batch={batch_id}")
+    log = _with_range(read_or_empty(spark, log_path, LOG_SCHEMA), range_width)
+    touched = before.union(log.where(F.col("batch") == batch_id).select("order_range")).distinct().checkpoint()
+    current = _with_range(current_ratings(log.join(touched, "order_range", "left_semi")), range_width)
+    # Ranges left without any rating keep a row without an order, which replaces their old rows.
+    emptied = before.join(current, "order_range", "left_anti").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["runner_ratings"].fields], "order_range")
+    write_table(current.unionByName(emptied).repartition("order_range"), table, partition_by=["order_range"])
+    return stored_ratings(spark, table_dir)
+
+
+def stored_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current ratings under `table_dir`, one per order."""
+    return read_or_empty(spark, f"{table_dir}/runner_ratings", RANGED_SCHEMA).where("order_id is not null").select(*RATING_COLUMNS)
 
 
 def rebuild_ratings_table(spark: SparkSession, table_dir: str, range_width: int = ORDER_RANGE_WIDTH) -> DataFrame:
     """Recompute the whole ratings table from the rating log."""
     log = read_stored(spark, f"{table_dir}/rating_log").select(*RATING_COLUMNS)
     table = f"{table_dir}/runner_ratings"
-    merged = _with_range(current_ratings(log), range_width)
-    checkpoint_root(spark)
-    write_table(merged.checkpoint(eager=True), table, partition_by=["order_range"])
-    return read_stored(spark, table).select(*RATING_COLUMNS)
+    write_table(_with_range(current_ratings(log), range_width).repartition("order_range"), table, partition_by=["order_range"])
+    return stored_ratings(spark, table_dir)
 
 
 def run_load_runner_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from servery.plans.delivery.cleaning import DELIVERIES_CTE, typed_deliveries
 from servery.plans.delivery.couriers import delivery_success, runner_speed, trip_speed
 from servery.plans.delivery.ratings import CURRENT_RATINGS_CTE, current_ratings, loadable_ratings
 from servery.plans.sqltext import half_up_ratio, mean_of_ratios_half_up
-from servery.sources.sinks import output_root, read_stored, write_table
+from servery.sources.sinks import read_stored, staging_root, write_table
 from servery.sources.tables import Tables
 
 # Log2 of the number of buckets of the distinct-count sketch. 2^16 buckets
@@ -160,7 +160,7 @@ def run_build_delivery_report(spark: SparkSession, tables_dir: str, out_dir: str
     t = Tables(spark, tables_dir)
     ratings = current_ratings(loadable_ratings(t.runner_ratings))
     return build_delivery_report(t.customer_orders, typed_deliveries(t.runner_orders), ratings,
-                                 out_dir or output_root(spark))
+                                 out_dir or staging_root(spark, tables_dir))
 
 
 def run_runner_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:

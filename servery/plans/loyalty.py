@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from servery.functions.text import name_equals
 from servery.operators.ranking import nearest_events, single_best, top_by_group_extreme
-from servery.sources.sinks import output_root, read_stored, write_table
+from servery.sources.sinks import read_stored, staging_root, write_table
 from servery.sources.tables import Tables
 
 BONUS_PRODUCT = "sushi"
@@ -354,7 +354,7 @@ def run_member_flag_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_member_purchase_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the member purchase report table and read it back."""
     t = Tables(spark, tables_dir)
-    path = f"{out_dir or output_root(spark)}/member_purchase_report"
+    path = f"{out_dir or staging_root(spark, tables_dir)}/member_purchase_report"
     write_table(member_purchase_rows(t.diner_sales, t.menu, t.members), path)
     return read_stored(spark, path)
 

@@ -39,6 +39,11 @@ def source_key(tables_dir: str) -> str:
     return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def staging_root(spark: SparkSession, tables_dir: str) -> str:
+    """Default folder for tables and reports made from one input folder; those of others stay as they are."""
+    return f"{output_root(spark)}/staged-{source_key(tables_dir)}"
+
+
 def is_stored(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written at `path`."""
     try:
