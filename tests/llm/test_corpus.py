@@ -317,3 +317,17 @@ def test_sources_of_weight_zero_come_last(spark):
     assert len(mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), {"a": 0}).collect()) == 300
     with pytest.raises(ValueError):
         mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), {"a": -1})
+
+
+@pytest.mark.parametrize("between", [0, 200, 600, 1500])
+def test_shared_passages_are_found_at_any_distance(spark, between):
+    # Invented texts: two exact passages of 1,000 words, with other words between them in each text.
+    rng = random.Random(between)
+    words = lambda n: " ".join(rng.choice(VOCABULARY) + rng.choice("aeiou") for _ in range(n))
+    one, two = words(1000), words(1000)
+    rows = [(k, " ".join([words(30), one, words(between), two, words(30)])) for k in (1, 2)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    covered = {w for r in found for w in range(r.start, r.stop)}
+    wanted = {*range(30, 1030), *range(1030 + between, 2030 + between)}
+    assert wanted <= covered and len(covered - wanted) <= (between if between < 600 else 30)
+    assert all(r.similarity >= 0.8 for r in found)
