@@ -15,11 +15,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servery.plans import billing, loyalty, models, subscriptions
-from servery.plans.delivery import cleaning, couriers, ingredients, metrics, pricing, ratings, reports
+from servery.plans import billing, invoices, loyalty, menu_analysis, models, subscriptions
+from servery.plans.delivery import audit, cleaning, couriers, ingredients, metrics, pricing, ratings, reports
 from servery.streaming import jobs as streams
 
-JOB_MODULES = [loyalty, cleaning, metrics, couriers, ingredients, pricing, ratings, reports, subscriptions,
+JOB_MODULES = [audit, invoices, menu_analysis, loyalty, cleaning, metrics, couriers, ingredients, pricing, ratings, reports, subscriptions,
                billing, models, streams]
 
 
