@@ -96,9 +96,10 @@ def order_item_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -
 def ingredient_lists(lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """`Name: a, 2xb, c`: recipe ingredients left after exclusions, extras doubled."""
     recipe = recipe_ingredients(recipes, toppings)
-    joined = lines.join(recipe, "pizza_id").join(names, "pizza_id").withColumns({
-        "_excl": split_tokens(F.col("exclusions")), "_extra": split_tokens(F.col("extras")),
-    })
+    # Split before the joins: they keep the optimizer from moving the splits
+    # into the functions applied to every single ingredient.
+    split = lines.withColumns({"_excl": split_tokens(F.col("exclusions")), "_extra": split_tokens(F.col("extras"))})
+    joined = split.join(recipe, "pizza_id").join(names, "pizza_id")
     entries = remaining_ingredients(F.col("ingredients"), F.col("_excl"), F.col("_extra"))
     anything_left = F.size(F.array_except("ingredient_ids", "_excl")) > 0
     return joined.where(anything_left).select(
@@ -132,6 +133,23 @@ def topping_demand_by_month(lines: DataFrame, deliveries: DataFrame, recipes: Da
     return _usage(delivered, recipes, toppings, keys=("month",))
 
 
+def ingredient_waste(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Per ingredient, the quantity on delivered pizzas, and on those ordered but never delivered.
+
+    Orders without any delivery record count as undelivered. The two
+    quantities add up to `ingredient_usage`; the share is null when both are 0.
+    """
+    picked = deliveries.where(F.col("pickup_time").isNotNull()).select("order_id", F.lit(True).alias("_picked"))
+    marked = lines.join(picked.distinct(), "order_id", "left").withColumn("_delivered", F.col("_picked").isNotNull())
+    used = _usage(marked, recipes, toppings, keys=("_delivered",))
+    delivered = F.sum(F.when(F.col("_delivered"), F.col("times_used")).otherwise(0)).cast("bigint")
+    undelivered = F.sum(F.when(F.col("_delivered"), 0).otherwise(F.col("times_used"))).cast("bigint")
+    total = F.col("used_delivered") + F.col("used_undelivered")
+    return used.groupBy("topping_name").agg(
+        delivered.alias("used_delivered"), undelivered.alias("used_undelivered")
+    ).withColumn("undelivered_share", F.when(total > 0, F.col("used_undelivered") / total))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of input tables
 
@@ -173,6 +191,12 @@ def run_topping_demand_by_month(spark: SparkSession, tables_dir: str) -> DataFra
                                    t.pizza_recipes, t.pizza_toppings)
 
 
+def run_ingredient_waste(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ingredient_waste(clean_order_lines(t.customer_orders), typed_deliveries(t.runner_orders),
+                            t.pizza_recipes, t.pizza_toppings)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB). Lines get a row number so identical lines stay apart.
 
@@ -252,3 +276,15 @@ SELECT month, topping_name,
        CAST(sum(CASE WHEN is_extra THEN 2 WHEN is_excluded THEN 0 ELSE 1 END) AS BIGINT) AS times_used
 FROM f GROUP BY month, topping_name
 """
+
+INGREDIENT_WASTE_SQL = f"""
+WITH l AS (SELECT c.*, EXISTS (SELECT 1 FROM {DELIVERIES_CTE} d
+                               WHERE d.order_id = c.order_id AND d.pickup_time IS NOT NULL) AS delivered
+           FROM {CLEAN_LINES_CTE} c),
+f AS (SELECT l.delivered, r.topping_name, {_FLAGS} FROM l JOIN {_RECIPE} r ON l.pizza_id = r.pizza_id),
+q AS (SELECT topping_name, delivered, CASE WHEN is_extra THEN 2 WHEN is_excluded THEN 0 ELSE 1 END AS n FROM f)
+SELECT topping_name, CAST(sum(CASE WHEN delivered THEN n ELSE 0 END) AS BIGINT) AS used_delivered,
+       CAST(sum(CASE WHEN delivered THEN 0 ELSE n END) AS BIGINT) AS used_undelivered,
+       sum(CASE WHEN delivered THEN 0 ELSE n END) / nullif(sum(n), 0) AS undelivered_share
+FROM q GROUP BY topping_name
+"""

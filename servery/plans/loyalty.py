@@ -227,11 +227,13 @@ def loyalty_monthly_members(sales: DataFrame, menu: DataFrame, members: DataFram
 def member_flag_joined(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every sale against every enrolment row of its customer (left join).
 
-    Sales are joined as counts per (customer, day, product) and expanded
-    afterwards, so a card with a large share of sales adds few join rows.
+    Sales are joined as counts per (customer, day, product), so a card with a
+    large share of sales adds few join rows. The counts are dealt out anew
+    before they are expanded, or one task would write all sales of that card.
     """
     joined = menu_sale_counts(sales, menu).join(members, "customer_id", "left")
-    return expand_counts(joined).select(
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return expand_counts(joined.repartition(tasks, "customer_id", "order_date", "product_name")).select(
         "customer_id", "order_date", "product_name", "price",
         F.when(F.col("join_date") <= F.col("order_date"), "Y").otherwise("N").alias("member"),
     )

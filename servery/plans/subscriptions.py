@@ -215,23 +215,26 @@ def plan_transition_matrix(subs: DataFrame, plans: DataFrame) -> DataFrame:
 
 def trial_cohort_retention(subs: DataFrame, months: int = 12) -> DataFrame:
     """Per trial-start month and m = 0..months: cohort size and customers on a paid plan at
-    the end of the m-th month after the cohort month."""
-    rows = distinct_rows(subs)
-    cohorts = rows.where(F.col("plan_id") == TRIAL).groupBy("customer_id").agg(
-        F.trunc(F.min("start_date"), "month").alias("cohort_month")
-    )
-    checkpoints = cohorts.select(
-        "customer_id", "cohort_month", F.explode(F.sequence(F.lit(0), F.lit(months))).alias("months_since")
-    ).withColumn("_at", F.last_day(F.add_months("cohort_month", F.col("months_since"))))
-    in_force = (
-        checkpoints.join(rows, "customer_id")
-        .where(F.col("start_date") <= F.col("_at"))
-        .groupBy("customer_id", "cohort_month", "months_since")
-        .agg(F.max(F.struct("start_date", "plan_id")).alias("_last"))
+    the end of the m-th month after the cohort month.
+
+    A plan is in force at the ends of the months from its start to before the
+    customer's next start, so each row is expanded to those months alone.
+    """
+    month = lambda day: F.year(day) * 12 + F.month(day)
+    customer = Window.partitionBy("customer_id")
+    rows = subs.select(
+        "plan_id", "start_date",
+        F.lead("start_date").over(customer.orderBy("start_date", "plan_id")).alias("_next"),
+        F.trunc(F.min(F.when(F.col("plan_id") == TRIAL, F.col("start_date"))).over(customer), "month").alias("cohort_month"),
     )
-    return in_force.groupBy("cohort_month", F.col("months_since").cast("int").alias("months_since")).agg(
+    since = month(F.col("start_date")) - month(F.col("cohort_month"))
+    until = F.coalesce(month(F.col("_next")) - month(F.col("cohort_month")) - 1, F.lit(months))
+    covered = rows.withColumns({"_from": F.greatest(since, F.lit(0)), "_to": F.least(until, F.lit(months))}).where(
+        F.col("cohort_month").isNotNull() & (F.col("_from") <= F.col("_to")))
+    return covered.select("cohort_month", "plan_id", F.explode(F.sequence("_from", "_to")).alias("months_since")).groupBy(
+        "cohort_month", "months_since").agg(
         F.count(F.lit(1)).alias("cohort_size"),
-        F.count_if(F.col("_last.plan_id").isin(BASIC, PRO_MONTHLY, PRO_ANNUAL)).alias("paying"),
+        F.count_if(F.col("plan_id").isin(BASIC, PRO_MONTHLY, PRO_ANNUAL)).alias("paying"),
     )
 
 

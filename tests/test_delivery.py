@@ -29,6 +29,7 @@ CASES = [
     ("customer_reorder_within_30_days", A.run_customer_reorder_within_30_days,
      A.CUSTOMER_REORDER_WITHIN_30_DAYS_SQL),
     ("weekly_signups", B.run_weekly_signups, B.WEEKLY_SIGNUPS_SQL),
+    ("courier_activation", B.run_courier_activation, B.COURIER_ACTIVATION_SQL),
     ("pickup_wait", B.run_pickup_wait, B.PICKUP_WAIT_SQL),
     ("customer_distance", B.run_customer_distance, B.CUSTOMER_DISTANCE_SQL),
     ("duration_range", B.run_duration_range, B.DURATION_RANGE_SQL),

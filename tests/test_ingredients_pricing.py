@@ -14,6 +14,7 @@ CASES = [
     ("order_item_labels", C.run_order_item_labels, C.ORDER_ITEM_LABELS_SQL),
     ("ingredient_lists", C.run_ingredient_lists, C.INGREDIENT_LISTS_SQL),
     ("ingredient_usage", C.run_ingredient_usage, C.INGREDIENT_USAGE_SQL),
+    ("ingredient_waste", C.run_ingredient_waste, C.INGREDIENT_WASTE_SQL),
     ("topping_demand_by_month", C.run_topping_demand_by_month, C.TOPPING_DEMAND_BY_MONTH_SQL),
     ("revenue", D.run_revenue, D.REVENUE_SQL),
     ("revenue_with_extras", D.run_revenue_with_extras, D.REVENUE_WITH_EXTRAS_SQL),
