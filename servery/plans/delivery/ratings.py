@@ -6,31 +6,24 @@ the larger comment, NULL lowest. The winner is a grouped maximum over
 (rating_date, rating, comment), which does not depend on arrival order, so
 loading batches in any order, or again, gives the same table.
 
-Each load keeps its typed rows in a rating log (one partition per batch, so
-reloading a batch replaces it). The ratings table is partitioned by order-id
-range; a load works out only the ranges its rows fall in, from the log, and
-writes one file for each. Ratings are
-mostly for recent orders, so a load touches few ranges however large the
-table has grown. The log keeps the full history, so the table can always be
-rebuilt from it (`rebuild_ratings_table`).
+The table and the log of all batches are a `KeyedTable`: a load rewrites only
+the order-id ranges that its rows fall in. Ratings are mostly for recent
+orders, so these are few however large the table has grown.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from servery.sources.sinks import checkpoint_root, output_root, read_or_empty, read_stored, source_key, write_table
+from servery.sources.keyed_tables import KeyedTable
+from servery.sources.sinks import output_root, source_key, write_table
 from servery.sources.tables import SCHEMAS, Tables
 
 RATING_COLUMNS = ["order_id", "rating", "comment", "rating_date"]
 MAX_COMMENT_CHARS = 160
 # Orders per partition of the ratings table.
 ORDER_RANGE_WIDTH = 1_000_000
-RANGED_SCHEMA = T.StructType([*SCHEMAS["runner_ratings"].fields, T.StructField("order_range", T.LongType())])
-LOG_SCHEMA = T.StructType([*SCHEMAS["runner_ratings"].fields, T.StructField("batch", T.StringType())])
 
 
 def typed_rating_rows(raw: DataFrame) -> DataFrame:
@@ -62,55 +55,37 @@ def loadable_ratings(raw: DataFrame) -> DataFrame:
     return typed_rating_rows(raw).where(F.col("quarantine_reason").isNull()).select(*RATING_COLUMNS)
 
 
-def _with_range(df: DataFrame, range_width: int) -> DataFrame:
-    return df.withColumn("order_range", F.floor(F.col("order_id") / range_width).cast("bigint"))
+def ratings_table(table_dir: str, range_width: int = ORDER_RANGE_WIDTH) -> KeyedTable:
+    return KeyedTable(f"{table_dir}/runner_ratings", f"{table_dir}/rating_log", SCHEMAS["runner_ratings"], "order_id",
+                      current_ratings, range_width)
 
 
 def load_runner_ratings(raw: DataFrame, table_dir: str, batch_id: str,
                         range_width: int = ORDER_RANGE_WIDTH) -> DataFrame:
     """Load one batch of ratings into the ratings table under `table_dir` and read it back.
 
-    Writes `rating_log/batch=<id>` and `rating_quarantine/batch=<id>`, replacing
-    an earlier load of the same batch. The order-id ranges that the batch
-    touches, now or in that earlier load, are then worked out again from the
-    log, so corrected and withdrawn ratings leave nothing behind.
+    An earlier load of the same batch is replaced, also its rows in
+    `rating_quarantine/batch=<id>`.
     """
-    spark = raw.sparkSession
-    checkpoint_root(spark)
-    log_path, table = f"{table_dir}/rating_log", f"{table_dir}/runner_ratings"
-    replaced = read_or_empty(spark, log_path, LOG_SCHEMA).where(F.col("batch") == batch_id)
-    before = _with_range(replaced, range_width).select("order_range").distinct().checkpoint()
     rows = typed_rating_rows(raw)
-    # A batch may shrink to nothing, so its folders are replaced as a whole.
-    write_table(rows.where(F.col("quarantine_reason").isNull()).select(*RATING_COLUMNS), f"{log_path}/batch={batch_id}")
     write_table(rows.where(F.col("quarantine_reason").isNotNull()), f"{table_dir}/rating_quarantine/batch={batch_id}")
-    log = _with_range(read_or_empty(spark, log_path, LOG_SCHEMA), range_width)
-    touched = before.union(log.where(F.col("batch") == batch_id).select("order_range")).distinct().checkpoint()
-    current = _with_range(current_ratings(log.join(touched, "order_range", "left_semi")), range_width)
-    # Ranges left without any rating keep a row without an order, which replaces their old rows.
-    emptied = before.join(current, "order_range", "left_anti").select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["runner_ratings"].fields], "order_range")
-    write_table(current.unionByName(emptied).repartition("order_range"), table, partition_by=["order_range"])
-    return stored_ratings(spark, table_dir)
+    ratings_table(table_dir, range_width).merge(loadable_ratings(raw), batch_id)
+    return stored_ratings(raw.sparkSession, table_dir)
 
 
 def stored_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current ratings under `table_dir`, one per order."""
-    return read_or_empty(spark, f"{table_dir}/runner_ratings", RANGED_SCHEMA).where("order_id is not null").select(*RATING_COLUMNS)
+    return ratings_table(table_dir).read(spark)
 
 
-def rebuild_ratings_table(spark: SparkSession, table_dir: str, range_width: int = ORDER_RANGE_WIDTH) -> DataFrame:
-    """Recompute the whole ratings table from the rating log."""
-    log = read_stored(spark, f"{table_dir}/rating_log").select(*RATING_COLUMNS)
-    table = f"{table_dir}/runner_ratings"
-    write_table(_with_range(current_ratings(log), range_width).repartition("order_range"), table, partition_by=["order_range"])
-    return stored_ratings(spark, table_dir)
+def ratings_dir(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
+    """Where the ratings table of one input folder is kept."""
+    return f"{out_dir or output_root(spark)}/ratings-{source_key(tables_dir)}"
 
 
 def run_load_runner_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     raw = Tables(spark, tables_dir).runner_ratings
-    table_dir = f"{out_dir or output_root(spark)}/ratings-{source_key(tables_dir)}"
-    return load_runner_ratings(raw, table_dir, batch_id="runner_ratings")
+    return load_runner_ratings(raw, ratings_dir(spark, tables_dir, out_dir), batch_id="runner_ratings")
 
 
 # ---------------------------------------------------------------------------

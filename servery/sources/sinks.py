@@ -55,15 +55,16 @@ def is_stored(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, keep_others: bool = True) -> None:
     """Store `df` at `path`, replacing it.
 
     With `partition_by`, only the partitions present in `df` are replaced
-    (dynamic partition overwrite), so rebuilding one year keeps the others.
+    (dynamic partition overwrite), so rebuilding one year keeps the others;
+    without `keep_others` the whole table is replaced all the same.
     """
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.save(path)
 
 

@@ -4,6 +4,8 @@ import pytest
 
 from servery.plans import loyalty
 from servery.plans.delivery import cleaning, ratings, reports
+from servery.sources.keyed_tables import KeyedTable
+from servery.sources.tables import SCHEMAS
 from tests.conftest import data_dir, rows_of_spark
 
 
@@ -27,3 +29,19 @@ def test_a_corrected_batch_of_ratings_takes_over(spark, scratch):
     # The later rating of order 1 and the only one of order 25 were mistakes.
     assert load("a", (3, 1, "", "2021-01-02")) == [(1, 2), (2, 4), (3, 1)]
     assert load("a", (1, 1, "x" * 500, "2021-01-02")) == [(1, 2), (2, 4)]
+
+
+def test_many_ranges_are_merged_like_few(spark, scratch):
+    table = lambda name, named: KeyedTable(f"{scratch}/{name}/table", f"{scratch}/{name}/log", SCHEMAS["runner_ratings"], "order_id",
+                                           ratings.current_ratings, width=3, named_ranges=named)
+    rows = lambda first, last, rating: spark.range(first, last).selectExpr(
+        "id order_id", f"{rating} rating", "'' comment", f"timestamp_ntz '2021-01-0{rating}' rating_date")
+    few, many = table("few-ranges", 100), table("many-ranges", 2)
+    for one in (few, many):
+        one.merge(rows(0, 30, 2), "a")
+        one.merge(rows(10, 40, 3), "b")
+        one.merge(rows(0, 5, 1), "c")
+    want = [(i, 3 if i >= 10 else 2) for i in range(40)]
+    assert [sorted((r.order_id, r.rating) for r in one.read(spark).collect()) for one in (few, many)] == [want, want]
+    many.rebuild(spark)
+    assert sorted((r.order_id, r.rating) for r in many.read(spark).collect()) == want
