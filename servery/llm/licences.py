@@ -21,23 +21,36 @@ from servery.sources.tables import table_path
 # Phrases that name a licence by themselves, with its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Opening sentences of the usual notices, by label.
+# Sentences of the usual notices by label: grant, conditions and disclaimer, each found by itself.
 NOTICES = {
     "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction"],
+            "associated documentation files, to deal in the Software without restriction",
+            "The above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the Software",
+            "The software is provided as is, without warranty of any kind, express or implied, including but not limited "
+            "to the warranties of merchantability, fitness for a particular purpose and noninfringement"],
     "apache": ["Licensed under the Apache License, Version 2.0; you may not use this file except in compliance "
-               "with the License. You may obtain a copy of the License at"],
+               "with the License. You may obtain a copy of the License at",
+               "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+               "distributed on an as is basis, without warranties or conditions of any kind, either express or implied"],
     "gpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation"],
+            "General Public License as published by the Free Software Foundation",
+            "This program is distributed in the hope that it will be useful, but without any warranty; without even the "
+            "implied warranty of merchantability or fitness for a particular purpose"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"],
+            "provided that the following conditions are met",
+            "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer",
+            "This software is provided by the copyright holders and contributors as is and any express or implied "
+            "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a "
+            "particular purpose are disclaimed"],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons "
                  "Attribution-NonCommercial 4.0 International License"],
     "all-rights-reserved": ["All rights reserved"],
 }
 
 FOUND = ("words long, phrases long, first_word long, last_word long, phrase_labels array<string>, "
-         "labels array<string>, score double")
+         "labels array<string>, spans array<struct<label:string,start:long,stop:long,share:double>>, score double")
 
 
 class WordAutomaton:
@@ -118,23 +131,22 @@ class LicenceScanner:
             runs.append((len(words) - length, len(words), state))
         return places, runs
 
-    def coverage(self, runs: list[tuple[int, int, int]]) -> dict[str, float]:
-        """Largest share of a notice of each label that one chain of runs covers."""
-        best: dict[str, float] = defaultdict(float)
-        chains: dict[int, tuple[int, int, int]] = {}
+    def spans(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
+        """Chains of runs that follow one notice: label, first word, word after the last, share of the notice covered."""
+        done, chains = [], {}
         for start, stop, state in runs:
             for number, end in self.automaton.ends[state].items():
                 if number >= len(self.notices):
                     continue
-                seen, reached, covered = chains.get(number, (-self.gap - 1, 0, 0))
                 begin = end - (stop - start)
+                first, seen, reached, covered = chains.get(number, (start, start, begin, 0))
                 if start - seen > self.gap or end <= reached:
-                    reached, covered = begin, 0
-                covered += end - max(begin, reached)
-                chains[number] = stop, end, covered
-                words, label = self.notices[number]
-                best[label] = max(best[label], covered / len(words))
-        return best
+                    done.append((number, first, seen, covered))
+                    first, reached, covered = start, begin, 0
+                chains[number] = first, stop, end, covered + end - max(begin, reached)
+        done += [(number, first, seen, covered) for number, (first, seen, _, covered) in chains.items()]
+        return [(self.notices[number][1], first, stop, covered / len(self.notices[number][0]))
+                for number, first, stop, covered in done]
 
 
 def licence_scan(phrases: Mapping[str, str], notices: Mapping[str, Sequence[str]], min_share: float, min_run: int, gap: int):
@@ -146,12 +158,14 @@ def licence_scan(phrases: Mapping[str, str], notices: Mapping[str, Sequence[str]
             for text in texts:
                 words = plain_words(text)
                 places, runs = scanner.scan(words)
-                shares = scanner.coverage(runs)
+                spans = scanner.spans(runs)
+                covered = sorted({span for span in spans if span[3] >= min_share}, key=lambda span: (span[1:3], span[0]))
                 named = {label for _, label in places}
                 starts = [start for start, _ in places]
                 out.append((len(words), len(places), min(starts, default=None), max(starts, default=None), sorted(named),
-                            sorted(named | {label for label, share in shares.items() if share >= min_share}),
-                            1.0 if named else max(shares.values(), default=0.0)))
+                            sorted(named | {span[0] for span in covered}),
+                            [dict(zip(("label", "start", "stop", "share"), span)) for span in covered],
+                            1.0 if named else max((span[3] for span in spans), default=0.0)))
             frame = pd.DataFrame(out, columns=[c.split()[0] for c in FOUND.split(", ")])
             yield frame.astype({"first_word": "Int64", "last_word": "Int64"})
 
@@ -166,8 +180,11 @@ def find_licences(text: Column | str, phrases: Mapping[str, str] = PHRASES, noti
     last_word: the smallest and largest start of these, null if there are none;
     phrase_labels; labels: these and the labels of all notices covered to at
     least `min_share` by runs of `min_run` words or more with at most `gap`
-    words between them; score: 1 with a phrase, else the largest share covered.
-    Null and empty texts have no words, no labels and score 0.
+    words between them; spans: where these notices stand, as label, first word,
+    word after the last one and share covered; score: 1 with a phrase, else the
+    largest share covered. Null and empty texts have no words, labels or spans
+    and score 0. Repeated rows each get their own result, and very long texts are
+    read word by word, with memory for their words and runs alone.
     """
     return licence_scan(phrases, notices, min_share, min_run, gap)(text)
 

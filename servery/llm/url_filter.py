@@ -27,8 +27,8 @@ RULES = [
     ("block", "net", "/fr/"),
 ]
 TRACKING = "utm_[^=&]*|ref|fbclid|gclid"
-# Words that mark a host as gambling, pharmacy or loan spam.
-SPAM_HOST_WORDS = "casino|bets|pills|viagra|loans|replica"
+# Words by which publishers of gambling, pharmacy, loan and forgery spam name themselves.
+SPAM_TRADES = "casino|bets|pills|viagra|loans|replica"
 
 
 def url_host(url: Column) -> Column:
@@ -89,7 +89,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, id_col: str = "page_id", url
     The longest fitting rule decides; without one, a page is blocked if its
     canonical URL is in `listed` (column `url`), else allowed. Null urls and
     text without :// have an empty host and path, fit no rule and are allowed.
-    Listed nulls and repeats have no effect.
+    Listed nulls and repeats have no effect; repeated pages are each judged.
+    Very long URLs are read whole, and further columns of `pages` play no part.
 
     The Bloom filter is broadcast while it has at most `max_broadcast_words`
     words of 12 bytes, and joined by key beyond that.
@@ -116,12 +117,22 @@ def judge_urls(pages: DataFrame, listed: DataFrame, id_col: str = "page_id", url
         F.coalesce("ruled", F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"), "listed")
 
 
-def spam_urls(pages: DataFrame, host_words: str = SPAM_HOST_WORDS) -> DataFrame:
-    """URLs of `pages` whose host names a spam trade, to be used as a list."""
-    return pages.where(url_host(F.col("url")).rlike(host_words)).select("url")
+def page_footer(html: Column) -> Column:
+    """What a page's last footer says, without tags; null if it has none."""
+    after = F.substring_index(html, "<footer", -1)
+    return F.when(html.contains("<footer"), F.regexp_replace(F.substring_index(after, "</footer", 1), "^[^>]*>|<[^>]*>", " "))
+
+
+def spam_urls(pages: DataFrame, trades: str = SPAM_TRADES) -> DataFrame:
+    """URLs of pages whose footer names a spam trade as their publisher.
+
+    The evidence is the page itself, not its address, so a crawl of one
+    spelling of a URL also lists all others.
+    """
+    return pages.where(page_footer(F.col("html")).rlike(f"(?i){trades}")).select("url")
 
 
 def run_url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdict on the URL of every one of `pages`; the list is the spam hosts' own pages."""
-    pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url")
+    """Verdict on the URL of every one of `pages`; the list holds those whose own text gives them away as spam."""
+    pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url", "html")
     return judge_urls(pages, spam_urls(pages))

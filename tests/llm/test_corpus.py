@@ -12,6 +12,7 @@ import pytest
 import corpus_pipeline
 from servery.llm import components, decontamination, licences, line_dedup, mixing, near_duplicates, outliers, passages
 from servery.llm import quality_model, toxicity, url_filter
+from servery.llm.text import plain_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 VOCABULARY = [a + b for a in "ba do ke li mu na po ri su ta".split() for b in "ban der kon lim nor pas".split()]
@@ -176,6 +177,17 @@ def test_urls_are_judged_by_longest_rule_then_by_list(spark):
     assert url_filter.judge_urls(pages, listed.limit(0)).where("listed").count() == 0
 
 
+def test_other_spellings_of_a_spam_page_are_blocked_through_the_list(spark):
+    # Made-up pages: only the first one's footer names its trade, and no address does.
+    spam, plain = "<p>hi</p><footer class='x'>&copy; Lucky <b>Casino</b></footer>", "<p>A casino opened.</p><footer>News</footer>"
+    rows = [(1, "http://a.org/p?utm_source=x", spam), (2, "https://www.a.org/p/", plain), (3, "http://a.org/q", plain),
+            (4, "http://a.org/r", None), (5, None, spam), (6, "http://a.org/s", "casino, no footer")]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    verdicts = lambda listed: [r.verdict for r in url_filter.judge_urls(pages, listed, rules=[("allow", "b.org", "/")]).orderBy("page_id").collect()]
+    assert verdicts(url_filter.spam_urls(pages)) == ["block", "block", "allow", "allow", "allow", "allow"]
+    assert verdicts(url_filter.spam_urls(pages.limit(0))) == ["allow"] * 6
+
+
 def test_automaton_gives_the_longest_common_run_at_every_word():
     rng = random.Random(3)
     for _ in range(30):
@@ -201,6 +213,19 @@ def test_licence_phrases_and_edited_notices(spark):
     assert got == {0: (2, 1, 3, ["mit"]), 1: (0, None, None, ["bsd"]), 2: (0, None, None, []), 3: (0, None, None, [])}
 
 
+def test_every_paragraph_of_a_notice_is_a_span_of_its_own(spark):
+    paragraphs = [(label, text) for label, texts in licences.NOTICES.items() for text in texts]
+    rows, want = [(0, "plain words only " * 20_000)], {0: []}
+    for i, (label, text) in enumerate(paragraphs, 1):
+        size = len(plain_words(text))
+        rows.append((i, f"one two three {text} four five " + "filler " * 20 + text))
+        want[i] = [(label, 3, 3 + size, 1.0), (label, 25 + size, 25 + 2 * size, 1.0)]
+    docs = spark.createDataFrame(rows, "id int, text string")
+    found = lambda **how: {r.id: r.f for r in docs.select("id", licences.find_licences("text", **how).alias("f")).collect()}
+    assert {i: [tuple(s) for s in f.spans] for i, f in found().items()} == want
+    assert all(f.spans == [] and f.labels == f.phrase_labels for f in found(notices={}).values())
+
+
 def test_toxicity_is_learned_and_holds_on_unseen_texts(spark, empty):
     rng = random.Random(4)
     insults = ["zzgrim", "zzgrimo", "qwerk"]  # made-up words that stand for insults
