@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from servery.functions.text import name_equals
+from servery.operators.cleaning import with_row_id
 from servery.operators.ranking import nearest_events, single_best, top_by_group_extreme
-from servery.sources.sinks import read_stored, staging_root, write_table
+from servery.sources.sinks import checkpoint_root, read_stored, staging_root, write_table
 from servery.sources.tables import Tables
 
 BONUS_PRODUCT = "sushi"
@@ -197,6 +198,29 @@ def points_statement(sales: DataFrame, menu: DataFrame, members: DataFrame, prom
     return monthly.withColumn("points_balance", F.sum("points_earned").over(so_far))
 
 
+def customer_segments(sales: DataFrame, menu: DataFrame, scores: int = 5) -> DataFrame:
+    """Last visit, visit days and spend of every customer, each with a score from 1 to `scores` among all customers.
+
+    A score is 1 plus the whole part of `scores` times the share of customers
+    with a smaller value. It rises by one at the value of every customer whose
+    place in the order completes another share, so only these few border
+    values are brought to the driver, and the order is made by ranges.
+    """
+    totals = menu_sale_counts(sales, menu).groupBy("customer_id").agg(
+        F.max("order_date").alias("last_visit"), F.count_distinct("order_date").alias("visit_days"),
+        F.sum(F.col("price") * F.col("n")).cast("bigint").alias("total_spent"))
+    checkpoint_root(sales.sparkSession)
+    customers = totals.checkpoint()
+    total = customers.count()
+    places = [-(-k * total // scores) for k in range(1, scores)] if total else []
+    scored = {}
+    for measure, score in [("last_visit", "recency_score"), ("visit_days", "frequency_score"), ("total_spent", "spend_score")]:
+        placed = with_row_id(customers.select(measure), [measure], "place").where(F.col("place").isin(places))
+        border = {r["place"]: r[measure] for r in placed.collect()}
+        scored[score] = sum([(F.col(measure) > F.lit(border[place])).cast("int") for place in places], F.lit(1))
+    return customers.withColumns(scored)
+
+
 def loyalty_monthly_members(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Per month: new members, and menu sales and spend split by member status at the sale.
 
@@ -348,6 +372,11 @@ def run_loyalty_monthly_members(spark: SparkSession, tables_dir: str) -> DataFra
     return loyalty_monthly_members(t.diner_sales, t.menu, t.members)
 
 
+def run_customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return customer_segments(t.diner_sales, t.menu)
+
+
 def run_member_flag_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return member_flag_joined(t.diner_sales, t.menu, t.members)
@@ -483,3 +512,13 @@ p AS (SELECT s.customer_id, CAST(date_trunc('month', s.order_date) AS DATE) AS m
 e AS (SELECT customer_id, month, CAST(sum(points) AS BIGINT) AS points_earned FROM p GROUP BY 1, 2)
 SELECT *, CAST(sum(points_earned) OVER (PARTITION BY customer_id ORDER BY month) AS BIGINT) AS points_balance FROM e
 """
+
+CUSTOMER_SEGMENTS_SQL = """
+WITH c AS (SELECT customer_id, max(order_date) AS last_visit, count(DISTINCT order_date) AS visit_days,
+                  CAST(sum(price) AS BIGINT) AS total_spent
+           FROM diner_sales JOIN menu USING (product_id) GROUP BY customer_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_visit) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY visit_days) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_spent) - 1) // count(*) OVER () AS INTEGER) AS spend_score
+FROM c
+"""

@@ -18,6 +18,7 @@ CASES = [
     ("promo_points", L.run_promo_points, L.PROMO_POINTS_SQL),
     ("member_flag_joined", L.run_member_flag_joined, L.MEMBER_FLAG_JOINED_SQL),
     ("customer_loyalty_summary", L.run_customer_loyalty_summary, L.CUSTOMER_LOYALTY_SUMMARY_SQL),
+    ("customer_segments", L.run_customer_segments, L.CUSTOMER_SEGMENTS_SQL),
     ("loyalty_monthly_members", L.run_loyalty_monthly_members, L.LOYALTY_MONTHLY_MEMBERS_SQL),
 ]
 
@@ -85,3 +86,12 @@ def test_member_rank_counts_days_not_rows(spark):
                   for r in L.member_purchase_rows(sales, menu, members).collect())
     assert rows == [("2021-01-01", "N", None), ("2021-01-02", "Y", 1), ("2021-01-02", "Y", 1),
                     ("2021-01-05", "Y", 2)]
+
+
+def test_scores_of_few_and_of_no_customers(spark):
+    day = dt.date(2021, 1, 1)
+    menu = spark.createDataFrame([(1, "ramen", 12)], "product_id long, product_name string, price int")
+    sales = spark.createDataFrame([("A", day, 1), ("B", day, 1), ("B", day, 1), ("C", day, 9)], SALES)
+    got = {r.customer_id: tuple(r)[4:] for r in L.customer_segments(sales, menu).collect()}
+    assert got == {"A": (1, 1, 1), "B": (1, 1, 3)}  # one of two customers spent less than B
+    assert L.customer_segments(sales.limit(0), menu).count() == 0
