@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,9 @@ LETTERS = CAPITALS + bytes(range(97, 123)) + bytes(range(128, 256))
 # Two marks in a row, or a mark standing alone.
 STRAY_MARKS = re.compile(rb"[!-/:-@\[-`{-~]{2,}|(?<!\S)[!-/:-@\[-`{-~](?!\S)")
 REPEATED = 0  # feature of a word that equals the one before
-SHAPES = [(re.compile(rb"[A-Z]+"), b"A"), (re.compile(rb"[a-z\x80-\xff]+"), b"a"), (re.compile(rb"[0-9]+"), b"0")]
+# Byte table of outlines: one sign for capitals, one for other letters and one for digits.
+OUTLINE = bytes(65 if 65 <= b <= 90 else 97 if b >= 128 or 97 <= b <= 122 else 48 if 48 <= b <= 57 else b for b in range(256))
+RUNS = re.compile(rb"([Aa0])\1+")
 
 # Per labeller, the value from which a text looks bad and the one up to which it looks good.
 LIMITS = {
@@ -85,21 +88,30 @@ def label_chances(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -
     return good
 
 
+@lru_cache(10_000)
+def shape_hash(outline: bytes) -> int:
+    """Hash of a word's shape, in which each run of capitals, other letters or digits is one sign."""
+    return xxhash.xxh3_64_intdigest(b" " + RUNS.sub(rb"\1", outline))
+
+
 class WordFeatures(dict):
-    """The two hashed features of a word, its shape and itself, as one number; remembered up to a fixed size."""
+    """The two hashed features of a word, its shape and itself, as one number; the first words met are remembered.
+
+    Every Python worker of an executor may hold a table, so it stays under about 10 MB.
+    """
+
+    LIMIT = 50_000
 
     def __init__(self, size: int):
         super().__init__()
         self.size = size
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        shape = word
-        for pattern, mark in SHAPES:
-            shape = pattern.sub(mark, shape)
-        places = [1 + xxhash.xxh3_64_intdigest(x) % (self.size - 1) for x in (b" " + shape, word)]
-        self[word] = code = places[0] * self.size + places[1]
+        hashes = shape_hash(word.translate(OUTLINE)), xxhash.xxh3_64_intdigest(word)
+        shape, itself = (1 + h % (self.size - 1) for h in hashes)
+        code = shape * self.size + itself
+        if len(self) < self.LIMIT:
+            self[word] = code
         return code
 
     def of(self, text: str | None) -> np.ndarray:

@@ -334,6 +334,14 @@ def test_quality_of_many_equal_texts(spark):
     assert len(scores) == 1 and 0 <= scores.pop() <= 1
 
 
+def test_word_table_stays_small_and_does_not_change_features():
+    table, whole = quality_model.WordFeatures(64), quality_model.WordFeatures(64)
+    whole.LIMIT = 10**9
+    text = " ".join(f"Word{k}x" for k in range(60_000))
+    assert (table.of(text) == whole.of(text)).all() and (table.of(text) == whole.of(text)).all()
+    assert len(table) <= 50_000 and len(whole) == 60_000
+
+
 def test_sources_of_weight_zero_come_last(spark):
     rows = [(k, "x", "en", "abc"[k % 3], 0) for k in range(300)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), {"a": 2, "b": 1, "c": 0}, min_block=5).collect()
