@@ -364,3 +364,26 @@ def test_shared_passages_are_found_at_any_distance(spark, between):
     wanted = {*range(30, 1030), *range(1030 + between, 2030 + between)}
     assert wanted <= covered and len(covered - wanted) <= (between if between < 600 else 30)
     assert all(r.similarity >= 0.8 for r in found)
+
+
+def test_every_word_for_word_passage_is_found_whoever_has_parts_of_it(spark):
+    # Invented texts: earlier documents hold all but the ends of each passage, and words beyond it agree only in part.
+    rng = random.Random(4)
+    words = lambda n: [rng.choice(VOCABULARY) + rng.choice("aeiou") + rng.choice("rstln") for _ in range(n)]
+    rows, wanted = [], set()
+    for k in range(0, 3000, 100):
+        passage = words(50)
+        for i in range(3):
+            rows.append((k + i, words(20) + passage[6 * i:6 * i + 38] + words(20)))
+        rows += [(k + i, words(30) + passage + words(30)) for i in (10, 20)]
+        wanted.add(k + 20)
+    found = passages.repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string"))
+    covered = {(r.doc_id, r.other_id) for r in found.collect() if r.start <= 30 and r.stop >= 80}
+    assert covered == {(k, k - 10) for k in wanted}
+
+
+def test_links_beside_the_best_chain_are_kept():
+    places = [(0, 0), (10, 10), (20, 20), (30, 30), (100, 12), (110, 22)]
+    found = passages.chains(places)
+    assert sorted(p for c in found for p in c) == places
+    assert found[0] == places[:4]
