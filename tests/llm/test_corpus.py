@@ -387,3 +387,17 @@ def test_links_beside_the_best_chain_are_kept():
     found = passages.chains(places)
     assert sorted(p for c in found for p in c) == places
     assert found[0] == places[:4]
+
+
+def test_texts_are_read_once_for_their_seeds(spark, monkeypatch):
+    rng = random.Random(12)
+    docs = spark.createDataFrame([(i, prose(rng, 80)) for i in range(3)], "doc_id long, text string")
+    plans, checkpoint = [], type(docs).checkpoint
+
+    def recorded(self, *args):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, *args)
+
+    monkeypatch.setattr(type(docs), "checkpoint", recorded)
+    assert passages.repeated_passages(docs).count() == 0
+    assert plans[0].count("ArrowEvalPython") == 1
