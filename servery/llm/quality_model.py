@@ -15,13 +15,14 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servery.llm.batches import parts, struct_rows
 from servery.llm.text import utf8
 from servery.sources.sinks import checkpoint_root
 from servery.sources.tables import table_path
@@ -133,9 +134,10 @@ def score_quality(docs: DataFrame, text_col: str = "text", features: int = 512,
     stays empty, and if all texts get one label, that label's chance is the
     score of all. A column named `quality` is replaced.
     """
-    @F.pandas_udf("array<int>")
-    def vote(texts: pd.Series) -> pd.Series:
-        return texts.map(votes, na_action=None)
+    @F.arrow_udf("array<int>")
+    def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for (texts,) in parts(batches):
+            yield pa.array(map(votes, texts), pa.list_(pa.int32()))
 
     text = F.col(text_col)
     seen = docs.groupBy(vote(text).alias("votes")).count().collect()  # at most 3 ** len(LIMITS) rows
@@ -145,11 +147,13 @@ def score_quality(docs: DataFrame, text_col: str = "text", features: int = 512,
     chances = label_chances(np.array([r.votes for r in seen]), np.array([r["count"] for r in seen], float))
     by_votes = {tuple(r.votes): float(c) for r, c in zip(seen, chances, strict=True)}
 
-    @F.pandas_udf("good double, features array<double>")
-    def example(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    example_row = pa.struct({"good": pa.float64(), "features": pa.list_(pa.float64())})
+
+    @F.arrow_udf("good double, features array<double>")
+    def example(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = WordFeatures(features)
-        for texts in batches:
-            yield pd.DataFrame({"good": [by_votes[tuple(votes(t))] for t in texts], "features": [table.of(t) for t in texts]})
+        for (texts,) in parts(batches):
+            yield struct_rows([(by_votes[tuple(votes(t))], table.of(t)) for t in texts], example_row)
 
     # A number from 0 to 2 ** 62 for each row: fine enough for a small share of any table.
     drawn = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 2)
@@ -163,12 +167,12 @@ def score_quality(docs: DataFrame, text_col: str = "text", features: int = 512,
         examples.select("features", both.alias("b")).select("features", "b.label", "b.weight"))
     weights, start = model.coefficients.toArray(), float(model.intercept)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = WordFeatures(features)
-        for texts in batches:
-            yield pd.Series([1 / (1 + np.exp(-np.clip(start + table.of(t) @ weights, -500, 500)))
-                             if t and not t.isspace() else 0.0 for t in texts], dtype=float)
+        for (texts,) in parts(batches):
+            yield pa.array([1 / (1 + np.exp(-np.clip(start + table.of(t) @ weights, -500, 500)))
+                            if t and not t.isspace() else 0.0 for t in texts], pa.float64())
 
     return docs.withColumn("quality", score.asNondeterministic()(text))
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -401,3 +402,10 @@ def test_texts_are_read_once_for_their_seeds(spark, monkeypatch):
     monkeypatch.setattr(type(docs), "checkpoint", recorded)
     assert passages.repeated_passages(docs).count() == 0
     assert plans[0].count("ArrowEvalPython") == 1
+
+
+def test_pairs_of_long_texts_are_compared_a_few_at_a_time():
+    left, right = pa.array(["a b c d e f"] * 3000), pa.array(["a b c d e f", "a b c x y z"] * 1500)
+    answers = list(near_duplicates.similar_texts(2, 80).func(iter([(left, right)])))
+    assert max(map(len, answers)) <= 1000
+    assert pa.concat_arrays(answers).to_pylist() == [True, False] * 1500
