member_purchase_report: rank days first, then shuffle sales once

Symptom: the report moved 226 MB between tasks for 0.01 GB of input tables.
Evidence: sales were shuffled once to be counted, then again with names and prices for each of two joins by customer and by day, and a second read of the sales was counted and shuffled to rank the days.
Fix: only distinct (customer, day) pairs are ranked; sales are dealt out once by customer and day, joined to the ranks and counted in place, and get names and prices after that. The report stays the same, also for sales without a customer or day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 609 -> 406 s, shuffle 2.36 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.43 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 367 -> 216 MB; at 6 GB of input CPU 2560 -> 1355 s, shuffle 14.39 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.51 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 594 -> 482 s, shuffle 1.99 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.42 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 367 -> 216 MB.

@@ -38,13 +38,15 @@ def menu_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def menu_sale_counts(sales: DataFrame, menu: DataFrame) -> DataFrame:
+def menu_sale_counts(sales: DataFrame, menu: DataFrame, *also: str) -> DataFrame:
     """Menu sales counted per (customer, day, product), with name and price, as `n`.
 
+    Columns of `sales` named in `also` are counted apart and kept.
+
     Map-side partial aggregation shrinks even the busiest card to at most
     one row per product and day before anything is shuffled.
     """
-    counts = sales.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = sales.groupBy("customer_id", "order_date", "product_id", *also).agg(F.count(F.lit(1)).alias("n"))
     return counts.join(menu, "product_id")
 
 
@@ -268,20 +270,21 @@ def member_purchase_rows(sales: DataFrame, menu: DataFrame, members: DataFrame)
     sale) and, for member sales, the dense rank of the sale's date among the
     customer's member-sale dates.
 
-    The joins run on sales counted per (customer, day, product); the counts
-    are expanded into individual sales at the end.
+    The days are ranked first and joined to the sales by customer and day.
+    Sales dealt out that way can be counted where they are, so they are
+    shuffled once, before they get names and prices. The number of tasks is
+    set, as a few merged ones would each count more sales in memory.
     """
-    flagged = menu_sale_counts(sales, menu).join(member_join_dates(members), "customer_id", "left").withColumn(
-        "member", F.when(F.col("join_date") <= F.col("order_date"), "Y").otherwise("N")
-    )
-    member_days = flagged.where(F.col("member") == "Y").select("customer_id", "order_date").distinct()
-    ranked_days = member_days.withColumn(
-        "ranking", F.dense_rank().over(Window.partitionBy("customer_id").orderBy("order_date")).cast("int")
-    )
-    ranked = flagged.join(ranked_days, ["customer_id", "order_date"], "left")
-    return expand_counts(ranked).select(
-        "customer_id", "order_date", "product_name", "price", "member",
-        F.when(F.col("member") == "Y", F.col("ranking")).alias("ranking"),
+    days = sales.join(menu, "product_id", "left_semi").select("customer_id", "order_date").distinct()
+    member_days = days.join(member_join_dates(members), "customer_id").where(F.col("join_date") <= F.col("order_date"))
+    ranked_days = member_days.select("customer_id", "order_date", F.dense_rank().over(
+        Window.partitionBy("customer_id").orderBy("order_date")).alias("ranking"))
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sales.repartition(tasks, "customer_id", "order_date")
+    ranked = dealt.join(ranked_days, ["customer_id", "order_date"], "left")
+    return expand_counts(menu_sale_counts(ranked, menu, "ranking")).select(
+        "customer_id", "order_date", "product_name", "price",
+        F.when(F.col("ranking").isNotNull(), "Y").otherwise("N").alias("member"), "ranking",
     )
 
 

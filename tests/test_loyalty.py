@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import types as T
@@ -88,6 +89,17 @@ def test_member_rank_counts_days_not_rows(spark):
                     ("2021-01-05", "Y", 2)]
 
 
+def test_report_keeps_repeated_sales_and_sales_without_customer_or_day(spark):
+    menu = spark.createDataFrame([(1, "x", 10), (2, "y", None)], MENU)
+    members = spark.createDataFrame([("A", d("2021-01-02")), ("B", None), (None, d("2021-01-01"))], MEMBERS)
+    day = d("2021-01-03")
+    sales = spark.createDataFrame([("A", d("2021-01-02"), 9), ("A", day, 1), ("A", day, 1), ("A", day, 2), ("A", None, 1),
+                                   ("B", day, 1), (None, day, 1), (None, day, 1), (None, None, 2), ("A", day, None)], SALES)
+    got = Counter(tuple(r) for r in L.member_purchase_rows(sales, menu, members).collect())
+    assert got == {("A", day, "x", 10, "Y", 1): 2, ("A", day, "y", None, "Y", 1): 1, ("A", None, "x", 10, "N", None): 1,
+                   ("B", day, "x", 10, "N", None): 1, (None, day, "x", 10, "N", None): 2, (None, None, "y", None, "N", None): 1}
+
+
 def test_scores_of_few_and_of_no_customers(spark):
     day = dt.date(2021, 1, 1)
     menu = spark.createDataFrame([(1, "ramen", 12)], "product_id long, product_name string, price int")

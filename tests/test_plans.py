@@ -6,6 +6,7 @@ import pytest
 
 from servery.plans import billing, loyalty, subscriptions
 from servery.plans.delivery import couriers, ingredients, metrics, pricing, reports
+from servery.sources.tables import Tables
 from tests.conftest import data_dir
 
 # Jobs that store tables run their writes when called; they are covered by
@@ -23,6 +24,26 @@ def plan_nodes(df) -> list[dict]:
     return json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
 
 
+def shuffled_columns(df) -> list[list[str]]:
+    """Columns of every shuffle in the plan, as planned before adaptive re-planning."""
+    found, plans = [], [df._jdf.queryExecution().executedPlan().initialPlan()]
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName() == "Exchange":
+            found.append([plan.output().apply(i).name() for i in range(plan.output().size())])
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return found
+
+
+@pytest.fixture
+def only_menu_is_small(spark):
+    """Makes the planner treat `menu` as small and sales and members as large, as they are in full tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_unpartitioned_window_is_detected(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
@@ -37,3 +58,9 @@ def test_plan_stays_in_the_jvm_and_pairs_no_rows(spark, name, job):
     assert not classes & FORBIDDEN, f"{name} plans {classes & FORBIDDEN}"
     windows = [n for n in nodes if n["class"].endswith("WindowExec")]
     assert all(n["partitionSpec"] for n in windows), f"{name} has a window without partition keys"
+
+
+def test_report_shuffles_products_once(spark, only_menu_is_small):
+    t = Tables(spark, data_dir("sf0.01"))
+    columns = shuffled_columns(loyalty.member_purchase_rows(t.diner_sales, t.menu, t.members))
+    assert [c for c in columns if {"product_id", "product_name"} & {*c}] == [["customer_id", "order_date", "product_id"]]
