first_purchase: pick each customer's first day before counting sales

Symptom: the query moved 129 MB between tasks for 0.01 GB of input tables.
Evidence: all sales were counted and shuffled twice, once to find first days and once for the result, and shuffled again with product names to join the first days.
Fix: first days are found first and joined to plain sales, so these are shuffled once, and only sales of first days are counted and named. The join keeps the first days in memory, one row per customer, and no longer sorts all sales; favourite_products and the member purchases share it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 454 -> 255 s, shuffle 1.42 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 1761 -> 681 s, shuffle 9.05 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 416 -> 247 s, shuffle 1.21 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 323 -> 168 MB.

@@ -39,12 +39,13 @@ def top_by_group_extreme(
     as a grouped extreme joined back on the keys. Both sides aggregate or
     scan without a per-group sort, and a group with a very large number of
     rows is split across tasks by the partial aggregate instead of being
-    sorted in one task.
+    sorted in one task. The join holds the extremes in memory, one row per
+    group, and so needs no sort of `df`.
     """
     agg = F.max(value) if largest else F.min(value)
     best = df.groupBy(*keys).agg(agg.alias("_best"))
     return (
-        df.join(best, list(keys))
+        df.join(best.hint("shuffle_hash"), list(keys))
         .where(F.col(value) == F.col("_best"))
         .drop("_best")
     )

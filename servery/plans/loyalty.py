@@ -6,7 +6,7 @@ a customer may have enrolled more than once, and their join date is the
 earliest one).
 
 Scale notes. One house card holds about 5% of all sales, so nothing here
-sorts a customer's sales in one task. Jobs that pick days per customer first
+sorts a customer's sales in one task. Jobs that pick days per member first
 count sales per (customer, day, product), which map-side aggregation does
 before the shuffle, pick the days with a grouped min/max joined back, and
 only then expand the counts into individual sales. The member-purchase
@@ -83,8 +83,11 @@ def visit_days(sales: DataFrame) -> DataFrame:
 
 
 def first_purchase(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    first_day = top_by_group_extreme(menu_sale_counts(sales, menu), ["customer_id"], "order_date", largest=False)
-    return first_day.select(
+    # The first days are picked before counting: joining them deals the sales
+    # out by customer and day, where the few that are left can be counted.
+    on_menu = sales.join(menu, "product_id", "left_semi")
+    first_day = top_by_group_extreme(on_menu, ["customer_id"], "order_date", largest=False)
+    return menu_sale_counts(first_day, menu).select(
         "customer_id", F.col("product_name").alias("first_item_purchased"), "order_date"
     ).distinct()
 

@@ -100,6 +100,14 @@ def test_report_keeps_repeated_sales_and_sales_without_customer_or_day(spark):
                    ("B", day, "x", 10, "N", None): 1, (None, day, "x", 10, "N", None): 2, (None, None, "y", None, "N", None): 1}
 
 
+def test_first_purchase_skips_sales_without_customer_day_or_menu_item(spark):
+    menu = spark.createDataFrame([(1, "x", 10), (2, "x", 12), (3, None, 5)], MENU)
+    day = d("2021-01-03")
+    sales = spark.createDataFrame([("A", d("2021-01-01"), 9), ("A", d("2021-01-02"), None), ("A", None, 1), ("A", day, 1), ("A", day, 1),
+                                   ("A", day, 2), ("A", day, 3), ("A", d("2021-01-04"), 1), ("B", None, 1), (None, day, 1)], SALES)
+    assert Counter(tuple(r) for r in L.first_purchase(sales, menu).collect()) == {("A", "x", day): 1, ("A", None, day): 1}
+
+
 def test_scores_of_few_and_of_no_customers(spark):
     day = dt.date(2021, 1, 1)
     menu = spark.createDataFrame([(1, "ramen", 12)], "product_id long, product_name string, price int")

@@ -16,6 +16,7 @@ STORING = {"run_member_purchase_report", "run_build_delivery_report", "run_build
 MODULES = [loyalty, metrics, couriers, ingredients, pricing, reports, subscriptions, billing]
 JOBS = [(f"{m.__name__.rsplit('.', 1)[1]}.{n}", getattr(m, n)) for m in MODULES for n in sorted(dir(m))
         if n.startswith("run_") and n not in STORING]
+SALE = {"customer_id", "order_date", "product_id"}
 FORBIDDEN = {"BatchEvalPythonExec", "ArrowEvalPythonExec", "CartesianProductExec", "FlatMapGroupsInPandasExec"}
 
 
@@ -35,6 +36,11 @@ def shuffled_columns(df) -> list[list[str]]:
     return found
 
 
+def product_shuffles(df) -> list[set[str]]:
+    """Columns of the shuffles that carry products, by id or name."""
+    return [{*c} for c in shuffled_columns(df) if {"product_id", "product_name"} & {*c}]
+
+
 @pytest.fixture
 def only_menu_is_small(spark):
     """Makes the planner treat `menu` as small and sales and members as large, as they are in full tables."""
@@ -62,5 +68,9 @@ def test_plan_stays_in_the_jvm_and_pairs_no_rows(spark, name, job):
 
 def test_report_shuffles_products_once(spark, only_menu_is_small):
     t = Tables(spark, data_dir("sf0.01"))
-    columns = shuffled_columns(loyalty.member_purchase_rows(t.diner_sales, t.menu, t.members))
-    assert [c for c in columns if {"product_id", "product_name"} & {*c}] == [["customer_id", "order_date", "product_id"]]
+    assert product_shuffles(loyalty.member_purchase_rows(t.diner_sales, t.menu, t.members)) == [SALE]
+
+
+def test_first_purchase_shuffles_products_once(spark, only_menu_is_small):
+    t = Tables(spark, data_dir("sf0.01"))
+    assert product_shuffles(loyalty.first_purchase(t.diner_sales, t.menu)) == [SALE]
