first_member_purchase: match days before sales, and count only matched sales

Symptom: the query moved 162 MB between tasks for 0.01 GB of input tables.
Evidence: all sales were counted and shuffled twice, each copy was shuffled again by customer to meet the join dates, and one of them a third time with product names to join the nearest days.
Fix: join dates are matched to the distinct days of each customer; the nearest day is then joined to plain sales, so these are shuffled once, and only sales of that day are counted and named. last_premember_purchase works the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 380 -> 292 s, shuffle 1.01 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 377 -> 308 MB; at 6 GB of input CPU 1989 -> 1081 s, shuffle 10.46 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 34 -> 21 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 351 -> 285 s, shuffle 0.85 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 377 -> 308 MB.

@@ -76,9 +76,9 @@ def nearest_events(
     time. All events on that nearest time are returned, repeats included,
     with the anchor's columns added.
 
-    `anchors` must hold one row per key. The nearest time is found with a
-    grouped min or max, which Spark computes with partial aggregation, so a
-    key with a huge number of events never has to be sorted in one task.
+    `anchors` must hold one row per key. The nearest time is picked from the
+    distinct times of each key and then joined to the events by key and time,
+    so a key with a huge number of events never has to pass through one task.
     """
     if direction not in ("forward", "backward"):
         raise ValueError("direction must be 'forward' or 'backward'")
@@ -87,5 +87,7 @@ def nearest_events(
         cond = et >= at if inclusive else et > at
     else:
         cond = et <= at if inclusive else et < at
-    matched = events.join(anchors, key).where(cond)
-    return top_by_group_extreme(matched, [key], event_time, largest=(direction == "backward"))
+    matched = events.select(key, event_time).distinct().join(anchors, key).where(cond)
+    nearest = top_by_group_extreme(matched, [key], event_time, largest=(direction == "backward"))
+    nearest = nearest.withColumnRenamed(event_time, "_nearest").hint("shuffle_hash")  # one row per key
+    return events.join(nearest, key).where(et == F.col("_nearest")).drop("_nearest")

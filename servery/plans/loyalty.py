@@ -6,13 +6,14 @@ a customer may have enrolled more than once, and their join date is the
 earliest one).
 
 Scale notes. One house card holds about 5% of all sales, so nothing here
-sorts a customer's sales in one task. Jobs that pick days per member first
-count sales per (customer, day, product), which map-side aggregation does
-before the shuffle, pick the days with a grouped min/max joined back, and
-only then expand the counts into individual sales. The member-purchase
-ranking ranks distinct (customer, day) pairs, which are few per customer,
-then joins the rank back. The menu is a fixed table of a few
-dozen rows, so the sales-to-menu join is a broadcast hash join.
+sorts a customer's sales in one task. Jobs that pick days per customer find
+these days first, with a grouped min/max, and join them to the sales by
+customer and day; only the sales of picked days are counted and named. The
+member-purchase ranking ranks distinct (customer, day) pairs, which are few
+per customer, then joins the rank to the sales. Other jobs count sales per
+(customer, day, product), which map-side aggregation does before the
+shuffle. The menu is a fixed table of a few dozen rows, so the sales-to-menu
+join is a broadcast hash join.
 """
 
 from __future__ import annotations
@@ -123,10 +124,11 @@ def first_member_purchase(sales: DataFrame, menu: DataFrame, members: DataFrame,
     """Sales on each member's first purchase day on or after joining; one row per
     sale, or per distinct item name with `distinct=True`."""
     picked = nearest_events(
-        menu_sale_counts(sales, menu), member_join_dates(members), "customer_id",
+        sales.join(menu, "product_id", "left_semi"), member_join_dates(members), "customer_id",
         "order_date", "join_date", direction="forward", inclusive=True,
     )
-    rows = picked if distinct else expand_counts(picked)
+    counts = menu_sale_counts(picked, menu, "join_date")
+    rows = counts if distinct else expand_counts(counts)
     out = rows.select(
         "customer_id", F.col("product_name").alias("first_item_purchased"), "join_date", "order_date"
     )
@@ -138,10 +140,11 @@ def last_premember_purchase(sales: DataFrame, menu: DataFrame, members: DataFram
     """Sales on each member's last purchase day before joining; one row per sale,
     or per distinct item name with `distinct=True`."""
     picked = nearest_events(
-        menu_sale_counts(sales, menu), member_join_dates(members), "customer_id",
+        sales.join(menu, "product_id", "left_semi"), member_join_dates(members), "customer_id",
         "order_date", "join_date", direction="backward", inclusive=False,
     )
-    rows = picked if distinct else expand_counts(picked)
+    counts = menu_sale_counts(picked, menu, "join_date")
+    rows = counts if distinct else expand_counts(counts)
     out = rows.select(
         "customer_id", F.col("product_name").alias("last_item_purchased"), "order_date", "join_date"
     )

@@ -108,6 +108,19 @@ def test_first_purchase_skips_sales_without_customer_day_or_menu_item(spark):
     assert Counter(tuple(r) for r in L.first_purchase(sales, menu).collect()) == {("A", "x", day): 1, ("A", None, day): 1}
 
 
+def test_member_purchases_skip_sales_without_customer_day_or_menu_item(spark):
+    menu = spark.createDataFrame([(1, "x", 10), (2, "x", 12), (3, None, 5)], MENU)
+    members = spark.createDataFrame([("A", d("2021-01-03")), ("A", d("2021-02-01")), ("B", None), (None, d("2021-01-03"))], MEMBERS)
+    before, joined, after = d("2021-01-01"), d("2021-01-03"), d("2021-01-05")
+    sales = spark.createDataFrame(
+        [("A", d("2021-01-02"), 9), ("A", d("2021-01-04"), None), ("A", None, 1), ("B", after, 1), ("C", after, 1), (None, after, 1)]
+        + [("A", day, item) for day in (before, after) for item in (1, 1, 2, 3)] + [("A", d("2021-01-06"), 1)], SALES)
+    first = Counter(tuple(r) for r in L.first_member_purchase(sales, menu, members).collect())
+    assert first == {("A", "x", joined, after): 3, ("A", None, joined, after): 1}
+    last = Counter(tuple(r) for r in L.last_premember_purchase(sales, menu, members).collect())
+    assert last == {("A", "x", before, joined): 3, ("A", None, before, joined): 1}
+
+
 def test_scores_of_few_and_of_no_customers(spark):
     day = dt.date(2021, 1, 1)
     menu = spark.createDataFrame([(1, "ramen", 12)], "product_id long, product_name string, price int")

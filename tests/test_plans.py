@@ -74,3 +74,9 @@ def test_report_shuffles_products_once(spark, only_menu_is_small):
 def test_first_purchase_shuffles_products_once(spark, only_menu_is_small):
     t = Tables(spark, data_dir("sf0.01"))
     assert product_shuffles(loyalty.first_purchase(t.diner_sales, t.menu)) == [SALE]
+
+
+@pytest.mark.parametrize("job", [loyalty.first_member_purchase, loyalty.last_premember_purchase], ids=lambda job: job.__name__)
+def test_member_purchases_shuffle_products_once(spark, only_menu_is_small, job):
+    t = Tables(spark, data_dir("sf0.01"))
+    assert product_shuffles(job(t.diner_sales, t.menu, t.members)) == [SALE]
